@@ -28,7 +28,9 @@ JAVA_WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 # Characters removed by Java's String.trim: every code point up to U+0020.
 JAVA_TRIM_EDGES = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 
-_EMPTY_TOKENS = F.array().cast("array<string>")
+
+def _no_tokens() -> Column:
+    return F.array().cast("array<string>")
 
 
 def split_on(value: Column, delimiter: str) -> Column:
@@ -37,7 +39,7 @@ def split_on(value: Column, delimiter: str) -> Column:
     stripped = F.regexp_replace(value, f"(?:{quoted})+\\z", "")
     return (
         F.when(value == "", F.array(F.lit("")))
-        .when(stripped == "", _EMPTY_TOKENS)
+        .when(stripped == "", _no_tokens())
         .otherwise(F.split(stripped, quoted, -1))
     )
 

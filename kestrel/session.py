@@ -56,3 +56,24 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def ship_package(spark: SparkSession, zip_path: str) -> str:
+    """Zip this package to ``zip_path`` and add it to every Python worker.
+
+    Stateful streaming callbacks run in Python workers, which must import
+    ``kestrel``.  On a cluster, ``--py-files`` at submit time does the same.
+    """
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(zip_path)
+    return zip_path
