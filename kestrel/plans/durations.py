@@ -82,3 +82,83 @@ def daily_trailing_rows_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.rollup_totals(_rows(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over a view named ``duration_lines``; tests
+# compare the Spark jobs with it.
+DURATION_LINES_PARSED_SQL = r"""
+SELECT line, len(f) AS n_fields, f[3] AS duration_text,
+       CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS pcode,
+       CASE WHEN regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 AND strftime(TRY_CAST(f[2] AS DATE), '%Y-%m-%d') = f[2]
+            THEN TRY_CAST(f[2] AS DATE) END AS event_date,
+       CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS duration
+FROM (SELECT line,
+             string_split(CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END, ',') AS f
+      FROM duration_lines)
+"""
+
+DURATIONS_FROM_TEXT_SQL = f"""
+SELECT pcode, event_date, duration FROM ({DURATION_LINES_PARSED_SQL})
+WHERE n_fields = 3 AND pcode IS NOT NULL AND event_date IS NOT NULL
+  AND (duration_text = '' OR duration IS NOT NULL)
+"""
+
+DURATION_LINE_REJECTS_SQL = f"""
+SELECT line, reason FROM (
+  SELECT line,
+         CASE WHEN trim(CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END, ' ') = '' THEN 'blank line'
+              WHEN n_fields <> 3 THEN 'expected 3 comma-separated fields'
+              WHEN pcode IS NULL THEN 'pcode is not a 32-bit integer'
+              WHEN event_date IS NULL THEN 'event_date is not a yyyy-mm-dd calendar day'
+              WHEN duration_text <> '' AND duration IS NULL THEN 'duration is not empty or a 32-bit integer'
+         END AS reason
+  FROM ({DURATION_LINES_PARSED_SQL}))
+WHERE reason IS NOT NULL
+"""
+
+TRAILING_ROWS_SUM_REFERENCE_SQL = f"""
+SELECT pcode, event_date, duration,
+       CAST(sum(duration) OVER (PARTITION BY pcode ORDER BY event_date, duration ASC NULLS FIRST
+                                ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS BIGINT) AS sum_duration
+FROM ({DURATIONS_FROM_TEXT_SQL})
+"""
+
+CUMULATIVE_RANGE_SUM_SQL = f"""
+SELECT pcode, event_date, duration,
+       CAST(sum(duration) OVER (PARTITION BY pcode ORDER BY event_date
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS sum_duration
+FROM ({DURATIONS_FROM_TEXT_SQL})
+"""
+
+CUMULATIVE_ROWS_SUM_SQL = f"""
+SELECT pcode, event_date, duration,
+       CAST(sum(duration) OVER (PARTITION BY pcode ORDER BY event_date, duration ASC NULLS FIRST
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS sum_duration
+FROM ({DURATIONS_FROM_TEXT_SQL})
+"""
+
+TRAILING_DAYS_SUM_SQL = f"""
+SELECT pcode, event_date, duration,
+       CAST(sum(duration) OVER (PARTITION BY pcode ORDER BY event_date
+                                RANGE BETWEEN INTERVAL 3 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS sum_duration
+FROM ({DURATIONS_FROM_TEXT_SQL})
+"""
+
+DAILY_DURATIONS_SQL = f"""
+SELECT pcode, event_date, CAST(sum(duration) AS BIGINT) AS total_duration, count(*) AS n_rows
+FROM ({DURATIONS_FROM_TEXT_SQL}) GROUP BY pcode, event_date
+"""
+
+DAILY_TRAILING_ROWS_SUM_SQL = f"""
+SELECT pcode, event_date, total_duration AS daily_duration,
+       CAST(sum(total_duration) OVER (PARTITION BY pcode ORDER BY event_date
+                                      ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS BIGINT) AS trailing_sum
+FROM ({DAILY_DURATIONS_SQL})
+"""
+
+DURATION_ROLLUP_SQL = f"""
+SELECT pcode, event_date, CAST(grouping(pcode, event_date) AS INTEGER) AS level,
+       CAST(sum(duration) AS BIGINT) AS total_duration, count(*) AS n_rows
+FROM ({DURATIONS_FROM_TEXT_SQL}) GROUP BY ROLLUP (pcode, event_date)
+"""

@@ -189,3 +189,81 @@ def run_model_selection(spark: SparkSession, text_path: str, seed: int = als.DEF
 
 def als_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_selection(_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over a view named ``rating_lines``; tests
+# compare the Spark jobs with it.
+RATING_LINES_PARSED_SQL = r"""
+SELECT line, f, len(f) AS n_fields,
+       CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS user_id,
+       CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS item_id,
+       CASE WHEN regexp_full_match(f[3], '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(f[3] AS DOUBLE) END AS rating,
+       CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS ts
+FROM (SELECT line,
+             string_split(CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END, '::') AS f
+      FROM rating_lines)
+"""
+
+RATINGS_FROM_TEXT_SQL = f"""
+SELECT user_id, item_id, rating, ts FROM ({RATING_LINES_PARSED_SQL})
+WHERE n_fields = 4 AND user_id IS NOT NULL AND item_id IS NOT NULL
+  AND rating IS NOT NULL AND ts IS NOT NULL
+"""
+
+RATING_LINE_REJECTS_SQL = f"""
+SELECT line, reason FROM (
+  SELECT line,
+         CASE WHEN trim(CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END, ' ') = '' THEN 'blank line'
+              WHEN n_fields <> 4 THEN 'expected 4 fields separated by ''::'''
+              WHEN user_id IS NULL THEN 'user id is not a 32-bit integer'
+              WHEN item_id IS NULL THEN 'item id is not a 32-bit integer'
+              WHEN rating IS NULL THEN 'rating is not a decimal number'
+              WHEN ts IS NULL THEN 'timestamp is not a 64-bit integer' END AS reason
+  FROM ({RATING_LINES_PARSED_SQL}))
+WHERE reason IS NOT NULL
+"""
+
+RATINGS_PROFILE_SQL = f"""
+SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items
+FROM ({RATINGS_FROM_TEXT_SQL})
+"""
+
+RATINGS_TIME_SPLIT_SQL = f"""
+SELECT user_id, item_id, rating, ts, CAST(((ts % 10) + 10) % 10 AS INTEGER) AS bucket,
+       CASE WHEN ((ts % 10) + 10) % 10 < 6 THEN 'train'
+            WHEN ((ts % 10) + 10) % 10 < 8 THEN 'validation' ELSE 'test' END AS split
+FROM ({RATINGS_FROM_TEXT_SQL})
+"""
+
+MEAN_BASELINE_SQL = f"""
+WITH s AS ({RATINGS_TIME_SPLIT_SQL}),
+m AS (SELECT avg(rating) AS mean_rating FROM s WHERE split IN ('train', 'validation'))
+SELECT m.mean_rating,
+       sqrt(avg((m.mean_rating - s.rating) * (m.mean_rating - s.rating))) AS baseline_rmse,
+       count(s.rating) AS n_test
+FROM m LEFT JOIN s ON s.split = 'test'
+GROUP BY m.mean_rating
+"""
+
+PREDICTION_RMSE_SQL = f"""
+WITH s AS ({RATINGS_TIME_SPLIT_SQL}),
+im AS (SELECT item_id, avg(rating) AS p FROM s WHERE split = 'train' GROUP BY item_id)
+SELECT sqrt(avg((im.p - s.rating) * (im.p - s.rating))) AS rmse,
+       count(im.p) AS n_predicted, count(*) AS n_test
+FROM s LEFT JOIN im USING (item_id) WHERE s.split = 'test'
+"""
+
+BASELINE_IMPROVEMENT_SQL = f"""
+WITH s AS ({RATINGS_TIME_SPLIT_SQL}),
+im AS (SELECT item_id, avg(rating) AS p FROM s WHERE split = 'train' GROUP BY item_id),
+m AS (SELECT avg(rating) AS mean_rating FROM s WHERE split IN ('train', 'validation')),
+t AS (SELECT s.rating, im.p FROM s LEFT JOIN im USING (item_id) WHERE s.split = 'test'),
+r AS (SELECT sqrt(avg((t.p - t.rating) ^ 2)) AS model_rmse,
+             sqrt(avg((m.mean_rating - t.rating) ^ 2)) AS baseline_rmse_all,
+             sqrt(avg(CASE WHEN t.p IS NOT NULL THEN (m.mean_rating - t.rating) ^ 2 END)) AS baseline_rmse_matched
+      FROM t, m)
+SELECT model_rmse, baseline_rmse_all, baseline_rmse_matched,
+       (baseline_rmse_all - model_rmse) / nullif(baseline_rmse_all, 0) * 100 AS improvement_pct,
+       (baseline_rmse_matched - model_rmse) / nullif(baseline_rmse_matched, 0) * 100 AS improvement_matched_pct
+FROM r
+"""

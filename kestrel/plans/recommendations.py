@@ -118,3 +118,115 @@ def user_cf_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_cf_recommend_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     _ratings(spark, data_dir)
     return run_user_cf(spark, RATINGS_TABLE, k=10, n=10, truncate_similarity=True)
+
+
+# Reference SQL (DuckDB dialect) for the results above, over a view named
+# ``ratings``; tests compare the Spark jobs with it.
+EFFECTIVE_RATINGS_SQL = """
+SELECT user_id, item_id, rating, ts FROM (
+  SELECT user_id, item_id, rating, ts,
+         row_number() OVER (PARTITION BY user_id, item_id
+                            ORDER BY ts DESC NULLS LAST, rating DESC) AS rn
+  FROM ratings WHERE rating IS NOT NULL)
+WHERE rn = 1
+"""
+
+RATINGS_LATEST_SQL = EFFECTIVE_RATINGS_SQL
+
+ITEM_RATING_NORMS_SQL = f"""
+WITH e AS ({EFFECTIVE_RATINGS_SQL})
+SELECT item_id, count(*) AS n_ratings, sqrt(sum(rating * rating)) AS norm
+FROM e GROUP BY item_id
+"""
+
+USER_RATING_NORMS_SQL = f"""
+WITH e AS ({EFFECTIVE_RATINGS_SQL})
+SELECT user_id, count(*) AS n_ratings, sqrt(sum(rating * rating)) AS norm
+FROM e GROUP BY user_id
+"""
+
+
+def _cosine_sql(entity: str, through: str, value: str = "rating") -> str:
+    return f"""
+WITH e AS (SELECT user_id, item_id, {value} AS r FROM ({EFFECTIVE_RATINGS_SQL})),
+n AS (SELECT {entity} AS id, sqrt(sum(r * r)) AS norm FROM e GROUP BY {entity}),
+d AS (SELECT a.{entity} AS i, b.{entity} AS j, sum(a.r * b.r) AS dot
+      FROM e a JOIN e b ON a.{through} = b.{through} AND a.{entity} <> b.{entity}
+      GROUP BY 1, 2)
+SELECT d.i AS {entity}, d.j AS neighbor_id, d.dot / (ni.norm * nj.norm) AS cos
+FROM d JOIN n ni ON ni.id = d.i JOIN n nj ON nj.id = d.j
+WHERE ni.norm > 0 AND nj.norm > 0
+"""
+
+
+ITEM_SIMILARITY_SQL = _cosine_sql("item_id", "user_id")
+USER_SIMILARITY_SQL = _cosine_sql("user_id", "item_id")
+USER_SIMILARITY_TRUNCATED_SQL = _cosine_sql("user_id", "item_id", "trunc(rating)")
+
+
+def _neighbors_sql(similarity_sql: str, entity: str) -> str:
+    return f"""
+SELECT {entity}, neighbor_id, cos, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY {entity}
+                               ORDER BY round(cos, 9) DESC, neighbor_id) AS rank
+  FROM ({similarity_sql}))
+WHERE rank <= 10
+"""
+
+
+ITEM_NEIGHBORS_SQL = _neighbors_sql(ITEM_SIMILARITY_SQL, "item_id")
+USER_NEIGHBORS_SQL = _neighbors_sql(USER_SIMILARITY_SQL, "user_id")
+
+ITEM_NEIGHBOR_LISTS_SQL = f"""
+SELECT item_id,
+       list(struct_pack(rank := rank, neighbor_id := neighbor_id, cos := cos) ORDER BY rank) AS neighbors
+FROM ({ITEM_NEIGHBORS_SQL}) GROUP BY item_id
+"""
+
+USER_ITEM_LISTS_SQL = f"""
+SELECT user_id,
+       list(struct_pack(item_id := item_id, rating := rating) ORDER BY item_id) AS items
+FROM ({EFFECTIVE_RATINGS_SQL}) GROUP BY user_id
+"""
+
+UNSEEN_CANDIDATES_SQL = f"""
+WITH e AS ({EFFECTIVE_RATINGS_SQL}), nb AS ({ITEM_NEIGHBORS_SQL})
+SELECT e.user_id, nb.neighbor_id AS item_id, count(*) AS n_sources
+FROM e JOIN nb ON nb.item_id = e.item_id
+WHERE NOT EXISTS (SELECT 1 FROM e s WHERE s.user_id = e.user_id AND s.item_id = nb.neighbor_id)
+GROUP BY 1, 2
+"""
+
+
+def _top_scores_sql(scores_sql: str) -> str:
+    return f"""
+SELECT user_id, item_id, score, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank
+  FROM ({scores_sql}))
+WHERE rank <= 10
+"""
+
+
+ITEM_CF_RECOMMEND_SQL = _top_scores_sql(f"""
+WITH e AS ({EFFECTIVE_RATINGS_SQL}), nb AS ({ITEM_NEIGHBORS_SQL})
+SELECT e.user_id, nb.neighbor_id AS item_id, sum(e.rating * nb.cos) AS score
+FROM e JOIN nb ON nb.item_id = e.item_id
+WHERE NOT EXISTS (SELECT 1 FROM e s WHERE s.user_id = e.user_id AND s.item_id = nb.neighbor_id)
+GROUP BY 1, 2
+""")
+
+
+def _user_cf_sql(neighbors_sql: str) -> str:
+    return _top_scores_sql(f"""
+WITH e AS ({EFFECTIVE_RATINGS_SQL}), nb AS ({neighbors_sql})
+SELECT nb.user_id, e.item_id, sum(nb.cos * e.rating) AS score
+FROM nb JOIN e ON e.user_id = nb.neighbor_id
+WHERE NOT EXISTS (SELECT 1 FROM e s WHERE s.user_id = nb.user_id AND s.item_id = e.item_id)
+GROUP BY 1, 2
+""")
+
+
+USER_CF_RECOMMEND_SQL = _user_cf_sql(USER_NEIGHBORS_SQL)
+USER_CF_RECOMMEND_TRUNCATED_SQL = _user_cf_sql(
+    _neighbors_sql(USER_SIMILARITY_TRUNCATED_SQL, "user_id")
+)

@@ -44,3 +44,48 @@ def unblocked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     blocked = read_table(spark, data_dir, "blocked_tokens")
     tokens = tok.drop_blocked(tok.explode_tokens(lines, tok.tab_tokens), blocked)
     return tok.token_counts(tokens)
+
+
+# Reference SQL (DuckDB dialect) over views ``messages``, ``word_lines``,
+# ``tab_lines`` and ``blocked_tokens``; tests compare the Spark jobs with it.
+def _jvm_split_sql(value: str, delimiter_sql: str, delimiter_regex: str) -> str:
+    stripped = f"regexp_replace({value}, '({delimiter_regex})+$', '')"
+    return (
+        f"CASE WHEN {value} = '' THEN [''] WHEN {stripped} = '' THEN []::VARCHAR[] "
+        f"ELSE string_split({stripped}, {delimiter_sql}) END"
+    )
+
+
+TERM_LINES_SQL = """
+SELECT topic, partition, "offset", "timestamp", decode(value) AS value
+FROM messages
+WHERE topic IN ('term-events', 'term-events-mobile') AND value IS NOT NULL
+"""
+
+KAFKA_VALUE_LINES_SQL = TERM_LINES_SQL
+
+SPACE_TOKEN_COUNTS_SQL = f"""
+SELECT token, count(*) AS count FROM (
+  SELECT unnest({_jvm_split_sql("value", "' '", " ")}) AS token FROM ({TERM_LINES_SQL}))
+GROUP BY token
+"""
+
+TAB_TOKEN_COUNTS_SQL = f"""
+SELECT token, count(*) AS count FROM (
+  SELECT unnest({_jvm_split_sql("value", "chr(9)", "\\t")}) AS token FROM tab_lines)
+GROUP BY token
+"""
+
+UNBLOCKED_TOKEN_COUNTS_SQL = f"""
+SELECT token, count(*) AS count FROM (
+  SELECT unnest({_jvm_split_sql("value", "chr(9)", "\\t")}) AS token FROM tab_lines)
+WHERE token NOT IN (SELECT token FROM blocked_tokens WHERE token IS NOT NULL)
+GROUP BY token
+"""
+
+WHITESPACE_TOKEN_COUNTS_SQL = r"""
+SELECT token, count(*) AS count FROM (
+  SELECT unnest(CASE WHEN t = '' THEN [''] ELSE regexp_split_to_array(t, '[ \t\n\x0B\f\r]+') END) AS token
+  FROM (SELECT regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM word_lines))
+GROUP BY token
+"""
