@@ -42,11 +42,18 @@ DEFAULT_INTERVAL_SECONDS = 10
 MICROS = 1_000_000
 
 
-def term_occurrences(records: DataFrame, topics: str = TERM_TOPICS) -> DataFrame:
-    """``(timestamp, token)`` for every space-separated term of every record."""
-    return tok.explode_tokens(
-        value_lines(subscribe(records, topics)), tok.space_tokens, keep=("timestamp",)
-    )
+def term_occurrences(
+    records: DataFrame, topics: str = TERM_TOPICS, keep_empty: bool = False
+) -> DataFrame:
+    """``(timestamp, token)`` for every space-separated term of every record.
+
+    With ``keep_empty`` a record whose value holds no term (only spaces)
+    yields one row with a NULL token, so the stream clock still sees it.
+    """
+    lines = value_lines(subscribe(records, topics))
+    arr = tok.space_tokens(F.col("value"))
+    explode = F.explode_outer if keep_empty else F.explode
+    return lines.select("timestamp", explode(arr).alias("token"))
 
 
 # ---------------------------------------------------------------- interval counts
@@ -310,7 +317,10 @@ def start_ttl_runs(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the expiring-count job on a Kafka record stream (10 s batches live)."""
-    runs = ttl_runs_stream(term_occurrences(records, topics), ttl_seconds, lateness)
+    # Term-less records are tracked under a NULL key: their times count for
+    # the stream's newest timestamp but they never form a term run.
+    occurrences = term_occurrences(records, topics, keep_empty=True)
+    runs = ttl_runs_stream(occurrences, ttl_seconds, lateness)
     return sinks.start(runs, output_path, checkpoint, trigger or {"processingTime": "10 seconds"})
 
 
@@ -320,16 +330,17 @@ def read_ttl_runs(
     """One row per run: final runs plus each term's latest open runs.
 
     ``expired`` is true when the latest kept timestamp of the stream (the
-    latest ``last_seen`` of any run) is more than the TTL after the run's
-    last occurrence.
+    latest ``last_seen`` of any tracked key, term-less records included) is
+    more than the TTL after the run's last occurrence.
     """
     rows = sinks.read_batches(spark, output_path, RUN_SCHEMA)
     finals = rows.where(F.col("is_final"))
     provisional = rows.where(~F.col("is_final"))
     latest = provisional.groupBy("token").agg(F.max("batch_id").alias("batch_id"))
     current = provisional.join(latest, ["token", "batch_id"]).where(F.col("run_start_us").isNotNull())
-    runs = finals.unionByName(current)
-    newest = runs.agg(F.max("last_seen_us")).first()[0]
+    tracked = finals.unionByName(current)
+    newest = tracked.agg(F.max("last_seen_us")).first()[0]
+    runs = tracked.where(F.col("token").isNotNull())
     newest_us = F.lit(newest if newest is not None else 0).cast("bigint")
     return runs.select(
         "token",
