@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, not $: Java's $ also matches before a final line
+# terminator, which would let "100\r" pass as an integer.
 # Base-10 integer: optional minus sign, then digits; nothing else.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Decimal number: optional minus sign, digits with at most one '.'.
-DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # ISO calendar day, zero-padded.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def drop_one_trailing_cr(text: Column) -> Column:

@@ -23,7 +23,10 @@ def latest_ratings(
 
     Latest means the greatest timestamp; a NULL timestamp is older than any
     timestamp, and among equal timestamps the greatest rating wins.  Pairs
-    whose ratings are all NULL give no row.
+    whose ratings are all NULL give no row, nor do rows without a user or
+    item.  (Filtering the keys here, rather than letting each join infer it,
+    keeps every consumer's plan identical, so Spark computes the
+    aggregation's shuffle once and reuses it.)
     """
     best = F.max(
         F.struct(
@@ -33,7 +36,11 @@ def latest_ratings(
         )
     ).alias("best")
     return (
-        ratings.where(F.col(rating_col).isNotNull())
+        ratings.where(
+            F.col(rating_col).isNotNull()
+            & F.col(user_col).isNotNull()
+            & F.col(item_col).isNotNull()
+        )
         .groupBy(F.col(user_col).alias(user_col), F.col(item_col).alias(item_col))
         .agg(best)
         .select(
