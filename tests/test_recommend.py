@@ -128,3 +128,19 @@ def test_plan_has_no_python_or_cartesian_and_limits_per_group(ratings):
     for absent in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert absent not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_key_blocks_give_the_same_pairs(spark):
+    # User 0 rated every item, making it a hot key under a tiny pair budget.
+    rows = [(0, i, float(1 + i % 5)) for i in range(60)]
+    rows += [(u, i, float(1 + (u * i) % 5)) for u in range(1, 30) for i in range(u, 60, 7)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    from kestrel.operators.similarity import cosine_pairs
+
+    plain = {(r.item_id, r.neighbor_id): r.cos for r in cosine_pairs(df, "item_id", "user_id").collect()}
+    split = {
+        (r.item_id, r.neighbor_id): r.cos
+        for r in cosine_pairs(df, "item_id", "user_id", pairs_per_task=50).collect()
+    }
+    assert plain.keys() == split.keys() and len(plain) == 60 * 59
+    assert all(math.isclose(plain[k], split[k], rel_tol=1e-12) for k in plain)
