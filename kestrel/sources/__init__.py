@@ -16,6 +16,7 @@ from kestrel.sources.kafka import (
     subscribe,
     value_lines,
 )
+from kestrel.sources.socket import stream_socket_lines
 from kestrel.sources.rating_text import (
     parse_rating_lines,
     rating_line_rejects,
@@ -39,6 +40,7 @@ __all__ = [
     "register_table",
     "stream_captured_records",
     "stream_kafka",
+    "stream_socket_lines",
     "subscribe",
     "value_lines",
     "write_table",
