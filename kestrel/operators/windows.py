@@ -109,36 +109,160 @@ def daily_trailing_rows_sum(
     )
 
 
-def cumulative_rows_sum(
-    rows: DataFrame,
-    key: str = "pcode",
-    day: str = "event_date",
-    value: str = "duration",
-    out: str = "sum_duration",
+# Distinct values per value segment of a day (row-level frames).
+SEGMENT_WIDTH = 1024
+# Copies of one (key, day, value) emitted by one task before they are split
+# into chunks spread over the cluster.
+COPIES_PER_TASK = 1_000_000
+# Sorts before every value (NULL durations come first within a day).
+_NULL_SEGMENT = -(2**62)
+
+
+def _last(arr: Column, n: int) -> Column:
+    """The last ``n`` elements of ``arr`` (all of them when shorter)."""
+    size = F.size(arr)
+    return F.slice(arr, F.greatest(size - n + 1, F.lit(1)), F.least(size, F.lit(n)))
+
+
+def _carry_forward(df: DataFrame, partition: list[str], order: Column, keep: int) -> DataFrame:
+    """Per row: ``_sum_before``, ``_n_before`` and ``_carry`` (last ``keep`` values before).
+
+    Rows carry ``_sum`` (sum of non-NULL values), ``_n`` (their count) and
+    ``_tail`` (the row's last ``keep`` values, at least one).  Every row has
+    a value, so ``keep`` rows before always hold ``keep`` values.  ``order``
+    sorts ascending with NULL first.
+    """
+    w = Window.partitionBy(*partition).orderBy(order.asc_nulls_first())
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    recent = w.rowsBetween(-keep, -1)
+    return df.select(
+        "*",
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_before"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        _last(F.flatten(F.collect_list("_tail").over(recent)), keep).alias("_carry"),
+    )
+
+
+def _last_of_group(df: DataFrame, group: list[str], order: Column, keep: int) -> DataFrame:
+    """Per group: total ``_sum``, ``_n`` and the ``_tail`` of its last ``keep`` values.
+
+    ``df`` rows come from ``_carry_forward`` within the group, so the last
+    row's carry followed by its own tail ends with the group's last values.
+    """
+    last_first = Window.partitionBy(*group).orderBy(order.desc_nulls_last())
+    flagged = df.select(
+        *group,
+        "_sum",
+        "_n",
+        F.when(
+            F.row_number().over(last_first) == 1, _last(F.concat("_carry", "_tail"), keep)
+        ).alias("_last_tail"),
+    )
+    return flagged.groupBy(*group).agg(
+        F.sum("_sum").alias("_sum"),
+        F.sum("_n").alias("_n"),
+        F.max("_last_tail").alias("_tail"),
+    )
+
+
+def _ordered_copies(
+    rows: DataFrame, key: str, day: str, value: str, keep: int, segment_width: int
 ) -> DataFrame:
-    """Running total row by row: rows of the same day get successive totals."""
-    cum = _cumulative_days(daily_totals(rows, key, day, value), key, day).select(
+    """Distinct (key, day, value) with copy count ``_c`` and what precedes them.
+
+    Order within a key: day, then value ascending with NULL first.  Adds
+    ``_sum_before`` / ``_n_before`` (non-NULL sum and count of all rows
+    before the first copy) and ``_carry`` (the last ``keep`` values before
+    it, NULLs included).
+    """
+    v = F.col(value)
+    copies = rows.groupBy(key, day, value).agg(F.count(F.lit(1)).alias("_c"))
+    seg = F.when(v.isNull(), F.lit(_NULL_SEGMENT)).otherwise(F.floor(v / segment_width)).alias("_seg")
+    g = copies.select(
         key,
         day,
-        (F.col("_sum_upto") - F.coalesce("total", F.lit(0))).alias("_sum_before"),
-        (F.col("_n_upto") - F.col("n_values")).alias("_n_before"),
+        value,
+        "_c",
+        seg,
+        F.when(v.isNull(), F.lit(0)).otherwise(v.cast("bigint") * F.col("_c")).alias("_sum"),
+        F.when(v.isNull(), F.lit(0)).otherwise(F.col("_c")).alias("_n"),
+        F.array_repeat(v, F.least(F.col("_c"), F.lit(keep)).cast("int")).alias("_tail"),
+    )
+    # Level 3: distinct values within a value segment of a day.
+    in_seg = _carry_forward(g, [key, day, "_seg"], v, keep)
+    # Level 2: segments within a day.
+    segs = _last_of_group(
+        in_seg.select(key, day, "_seg", value, "_sum", "_n", "_tail", "_carry"),
+        [key, day, "_seg"], v, keep,
     )
-    upto = (
-        Window.partitionBy(key, day)
-        .orderBy(F.col(value).asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, 0)
+    in_day = _carry_forward(segs, [key, day], F.col("_seg"), keep)
+    # Level 1: days within a key.
+    days = _last_of_group(
+        in_day.select(key, day, "_seg", "_sum", "_n", "_tail", "_carry"),
+        [key, day], F.col("_seg"), keep,
     )
-    local = rows.select(
+    in_key = _carry_forward(days, [key], F.col(day), keep)
+
+    seg_ctx = in_day.select(
+        key, day, "_seg",
+        F.col("_sum_before").alias("_seg_sum"), F.col("_n_before").alias("_seg_n"), F.col("_carry").alias("_seg_carry"),
+    )
+    day_ctx = in_key.select(
+        key, day,
+        F.col("_sum_before").alias("_day_sum"), F.col("_n_before").alias("_day_n"), F.col("_carry").alias("_day_carry"),
+    )
+    joined = in_seg.join(seg_ctx, [key, day, "_seg"]).join(day_ctx, [key, day])
+    return joined.select(
         key,
         day,
         value,
-        F.sum(value).over(upto).alias("_local_sum"),
-        F.count(value).over(upto).alias("_local_n"),
+        "_c",
+        (F.col("_day_sum") + F.col("_seg_sum") + F.col("_sum_before")).alias("_sum_before"),
+        (F.col("_day_n") + F.col("_seg_n") + F.col("_n_before")).alias("_n_before"),
+        _last(F.concat("_day_carry", "_seg_carry", "_carry"), keep).alias("_carry"),
+    )
+
+
+def _expand_copies(df: DataFrame, copies_per_task: int) -> DataFrame:
+    """One row per copy, with its 1-based copy number ``_k``.
+
+    Groups of more than ``copies_per_task`` copies are cut into chunks that
+    are shuffled apart before they are expanded, so a value repeated by a
+    third of all rows is written by many tasks.
+    """
+    c = F.col("_c")
+    small = df.where(c <= copies_per_task).withColumn("_k", F.explode(F.sequence(F.lit(1), c)))
+    chunk = F.explode(F.sequence(F.lit(0), ((c - 1) / copies_per_task).cast("long")))
+    big = df.where(c > copies_per_task).withColumn("_chunk", chunk)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.col("_chunk") * copies_per_task + 1
+    last = F.least((F.col("_chunk") + 1) * copies_per_task, c)
+    big = (
+        big.repartition(partitions, *[x for x in df.columns if x not in ("_carry",)], "_chunk")
+        .withColumn("_k", F.explode(F.sequence(first, last)))
+        .drop("_chunk")
+    )
+    return small.unionByName(big)
+
+
+def cumulative_rows_sum(
+    rows: DataFrame,
+    key: str = "pcode",
+    day: str = "event_date",
+    value: str = "duration",
+    out: str = "sum_duration",
+    segment_width: int = SEGMENT_WIDTH,
+    copies_per_task: int = COPIES_PER_TASK,
+) -> DataFrame:
+    """Running total row by row: rows of the same day get successive totals."""
+    g = _ordered_copies(rows, key, day, value, 1, segment_width)
+    k = F.col("_k")
+    v = F.col(value).cast("bigint")
+    total = F.col("_sum_before") + F.when(v.isNull(), F.lit(0)).otherwise(k * v)
+    n_values = F.col("_n_before") + F.when(v.isNull(), F.lit(0)).otherwise(k)
+    return _expand_copies(g, copies_per_task).select(
+        key, day, value, _null_if_empty(total, n_values).alias(out)
     )
-    joined = local.join(cum, [key, day])
-    total = F.coalesce("_local_sum", F.lit(0)) + F.col("_sum_before")
-    n_values = F.col("_local_n") + F.col("_n_before")
-    return joined.select(key, day, value, _null_if_empty(total, n_values).alias(out))
 
 
 def trailing_rows_sum(
@@ -148,52 +272,36 @@ def trailing_rows_sum(
     day: str = "event_date",
     value: str = "duration",
     out: str = "sum_duration",
+    segment_width: int = SEGMENT_WIDTH,
+    copies_per_task: int = COPIES_PER_TASK,
 ) -> DataFrame:
     """Sum of each row's value and the ``preceding`` rows before it in key order.
 
-    The frame counts rows, whatever the date gaps.  Rows are windowed per
-    (key, day); the first ``preceding`` rows of a day take the missing rows
-    from the last ``preceding`` values of earlier days (the carry-in), which
-    come from a per-day table.
+    The frame counts rows, whatever the date gaps.  The k-th copy of a value
+    sees k copies of it and the last ``preceding + 1 - k`` values before its
+    group; from the ``preceding + 1``-th copy on, the frame holds copies only.
     """
-    # Position and frame sums come from one window spec, hence one sort, so a
-    # row's position and its local sum always agree even among tied values.
-    in_day = Window.partitionBy(key, day).orderBy(F.col(value).asc_nulls_first())
-    local_frame = in_day.rowsBetween(-preceding, 0)
-    local = rows.select(
-        key,
-        day,
-        value,
-        F.row_number().over(in_day).alias("_pos"),
-        F.sum(value).over(local_frame).alias("_local_sum"),
-        F.count(value).over(local_frame).alias("_local_n"),
-        F.count(F.lit(1)).over(Window.partitionBy(key, day)).alias("_n_day"),
-    )
-    # Last `preceding` values of each day, in row order.  Tied rows carry equal
-    # values, so the sequence of values by position does not depend on ties.
-    tails = (
-        local.where(F.col("_pos") > F.col("_n_day") - preceding)
-        .groupBy(key, day)
-        .agg(F.array_sort(F.collect_list(F.struct("_pos", F.col(value).alias("v")))).alias("_tail"))
-    )
-    # Carry-in: the last `preceding` values of the `preceding` active days before.
-    # Every active day has at least one row, so that many days always suffice.
-    earlier = Window.partitionBy(key).orderBy(day).rowsBetween(-preceding, -1)
-    carry = tails.select(
-        key,
-        day,
-        F.transform(F.flatten(F.collect_list("_tail").over(earlier)), lambda e: e["v"]).alias("_carry"),
-    )
-    joined = local.join(carry, [key, day])
-    need = F.greatest(F.lit(preceding + 1) - F.col("_pos"), F.lit(0))
-    size = F.size("_carry")
-    extra = F.slice("_carry", F.greatest(size - need + 1, F.lit(1)), F.least(need, size))
-    extra = F.when(need > 0, extra).otherwise(F.array().cast("array<int>"))
-    extra_sum = F.aggregate(extra, F.lit(0).cast("bigint"), lambda acc, v: acc + F.coalesce(v.cast("bigint"), F.lit(0).cast("bigint")))
-    extra_n = F.size(F.filter(extra, lambda v: v.isNotNull()))
-    total = F.coalesce("_local_sum", F.lit(0).cast("bigint")) + extra_sum
-    n_values = F.col("_local_n") + extra_n
-    return joined.select(key, day, value, _null_if_empty(total, n_values).alias(out))
+    g = _ordered_copies(rows, key, day, value, preceding, segment_width)
+    k = F.col("_k")
+    v = F.col(value).cast("bigint")
+    own = F.least(k, F.lit(preceding + 1))
+    # The last (preceding + 1 - own) values before the group; none once the
+    # frame is all copies.
+    need = F.lit(preceding + 1) - own
+    earlier = F.slice(
+        F.col("_carry"),
+        F.greatest(F.size("_carry") - need + 1, F.lit(1)),
+        F.least(F.size("_carry"), need),
+    )
+    earlier_sum = F.aggregate(
+        earlier, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x.cast("bigint"), F.lit(0).cast("bigint"))
+    )
+    earlier_n = F.size(F.filter(earlier, lambda x: x.isNotNull()))
+    total = earlier_sum + F.when(v.isNull(), F.lit(0)).otherwise(own * v)
+    n_values = earlier_n + F.when(v.isNull(), F.lit(0)).otherwise(own)
+    return _expand_copies(g, copies_per_task).select(
+        key, day, value, _null_if_empty(total, n_values).alias(out)
+    )
 
 
 def rollup_totals(

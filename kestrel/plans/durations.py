@@ -35,7 +35,8 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_rows_sql(spark: SparkSession, rows: DataFrame, view: str = "duration_rows") -> DataFrame:
     """Register ``rows`` as ``view`` and compute the trailing four-row sums in SQL."""
     rows.createOrReplaceTempView(view)
-    return spark.sql(TRAILING_ROWS_SQL.replace("{rows}", view))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return spark.sql(TRAILING_ROWS_SQL.replace("{rows}", view).replace("{partitions}", partitions))
 
 
 def run_trailing_rows_sum(spark: SparkSession, text_path: str) -> DataFrame:

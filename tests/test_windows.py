@@ -119,3 +119,18 @@ def test_daily_tables_and_rollup(spark):
 def test_row_frames_do_not_partition_by_key_alone(spark):
     plan = win.trailing_rows_sum(_rows(spark, FRAMES))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(pcode" in plan and "event_date" in plan
+
+
+@pytest.mark.parametrize("name", ["trailing_rows", "cumulative_rows"])
+def test_segments_and_copy_chunks_match_brute_force(spark, name):
+    rng = random.Random(11)
+    rows = []
+    for _ in range(300):
+        key = rng.choice([1, 1, 1, 2])
+        day = D(2016, 1, 1) + dt.timedelta(days=rng.choice([0, 0, 1, 4]))
+        duration = None if rng.random() < 0.1 else rng.choice([-7, -1, 0, 3, 3, 3, 9, 40, 41])
+        rows.append((key, day, duration))
+    rows += [(1, D(2016, 1, 1), 3)] * 50  # one large group of copies
+    op = OPS[name]
+    got = _result(op(_rows(spark, rows), segment_width=2, copies_per_task=7))
+    assert got == _brute(rows, name)
