@@ -203,23 +203,30 @@ def _ordered_copies(
     )
     in_key = _carry_forward(days, [key], F.col(day), keep)
 
-    seg_ctx = in_day.select(
-        key, day, "_seg",
-        F.col("_sum_before").alias("_seg_sum"), F.col("_n_before").alias("_seg_n"), F.col("_carry").alias("_seg_carry"),
-    )
+    # Join the two small context tables first, then the value-level table
+    # once, on the (key, day, segment) partitioning it already has.
+    seg_ctx = in_day.select(key, day, "_seg", "_sum_before", "_n_before", "_carry")
     day_ctx = in_key.select(
         key, day,
         F.col("_sum_before").alias("_day_sum"), F.col("_n_before").alias("_day_n"), F.col("_carry").alias("_day_carry"),
     )
-    joined = in_seg.join(seg_ctx, [key, day, "_seg"]).join(day_ctx, [key, day])
+    ctx = seg_ctx.join(day_ctx, [key, day]).select(
+        key,
+        day,
+        "_seg",
+        (F.col("_day_sum") + F.col("_sum_before")).alias("_ctx_sum"),
+        (F.col("_day_n") + F.col("_n_before")).alias("_ctx_n"),
+        _last(F.concat("_day_carry", "_carry"), keep).alias("_ctx_carry"),
+    )
+    joined = in_seg.join(ctx, [key, day, "_seg"])
     return joined.select(
         key,
         day,
         value,
         "_c",
-        (F.col("_day_sum") + F.col("_seg_sum") + F.col("_sum_before")).alias("_sum_before"),
-        (F.col("_day_n") + F.col("_seg_n") + F.col("_n_before")).alias("_n_before"),
-        _last(F.concat("_day_carry", "_seg_carry", "_carry"), keep).alias("_carry"),
+        (F.col("_ctx_sum") + F.col("_sum_before")).alias("_sum_before"),
+        (F.col("_ctx_n") + F.col("_n_before")).alias("_n_before"),
+        _last(F.concat("_ctx_carry", "_carry"), keep).alias("_carry"),
     )
 
 

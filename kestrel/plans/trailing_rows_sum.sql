@@ -67,12 +67,16 @@ in_key AS (
                                           ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)) AS carry_all
   FROM days
 ),
+seg_ctx AS (
+  -- Both context tables are small; join them before the value-level table.
+  SELECT d.pcode, d.event_date, d.seg, concat(k.carry_all, d.carry) AS carry
+  FROM in_day3 d
+  JOIN in_key k ON k.pcode = d.pcode AND k.event_date = d.event_date
+),
 ctx AS (
-  SELECT v.pcode, v.event_date, v.duration, v.c,
-         concat(k.carry_all, d.carry, v.carry) AS before_all
+  SELECT v.pcode, v.event_date, v.duration, v.c, concat(s.carry, v.carry) AS before_all
   FROM in_seg3 v
-  JOIN in_day3 d ON d.pcode = v.pcode AND d.event_date = v.event_date AND d.seg = v.seg
-  JOIN in_key k ON k.pcode = v.pcode AND k.event_date = v.event_date
+  JOIN seg_ctx s ON s.pcode = v.pcode AND s.event_date = v.event_date AND s.seg = v.seg
 ),
 ctx3 AS (
   SELECT pcode, event_date, duration, c,
