@@ -18,12 +18,29 @@ SPLITS = ("train", "validation", "test")
 
 
 def profile(ratings: DataFrame, user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
-    """Exact number of ratings, distinct users and distinct items."""
-    return ratings.agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct(user_col).alias("n_users"),
-        F.count_distinct(item_col).alias("n_items"),
+    """Exact number of ratings, distinct users and distinct items.
+
+    Two exact distinct counts in one aggregate would expand every row once
+    per distinct column before the shuffle.  Instead, users and items are
+    grouped separately (partial aggregation ships one row per key and task)
+    and the two one-row results are folded together without a join.
+    """
+    users = ratings.groupBy(user_col).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.sum("_n").alias("n_ratings"),
+        F.count(user_col).alias("n_users"),
+        F.lit(None).cast("bigint").alias("n_items"),
+    )
+    items = ratings.groupBy(item_col).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.lit(None).cast("bigint").alias("n_ratings"),
+        F.lit(None).cast("bigint").alias("n_users"),
+        F.count(item_col).alias("n_items"),
+    )
+    folded = users.unionByName(items).agg(
+        F.coalesce(F.max("n_ratings"), F.lit(0)).cast("bigint").alias("n_ratings"),
+        F.coalesce(F.max("n_users"), F.lit(0)).cast("bigint").alias("n_users"),
+        F.coalesce(F.max("n_items"), F.lit(0)).cast("bigint").alias("n_items"),
     )
+    return folded
 
 
 def profile_approx(

@@ -39,9 +39,18 @@ def trailing_rows_sql(spark: SparkSession, rows: DataFrame, view: str = "duratio
     return spark.sql(TRAILING_ROWS_SQL.replace("{rows}", view).replace("{partitions}", partitions))
 
 
-def run_trailing_rows_sum(spark: SparkSession, text_path: str) -> DataFrame:
-    """The window job over a duration text file or folder."""
-    return win.trailing_rows_sum(durations_from_lines(read_duration_text(spark, text_path)))
+def run_trailing_rows_sum(
+    spark: SparkSession, text_path: str, rejects_path: str | None = None
+) -> DataFrame:
+    """The window job over a duration text file or folder.
+
+    With ``rejects_path`` the invalid lines and their reasons are written
+    there (replacing an earlier quarantine).
+    """
+    lines = read_duration_text(spark, text_path)
+    if rejects_path:
+        _rejects(lines).write.mode("overwrite").parquet(rejects_path)
+    return win.trailing_rows_sum(durations_from_lines(lines))
 
 
 def durations_from_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,10 +132,7 @@ def model_selection(lines: DataFrame, seed: int = als.DEFAULT_SEED) -> DataFrame
     """The tuning job over a DataFrame of text ``line`` rows; one result row."""
     rows = ratings_from_lines(lines)
     split = ev.random_split(rows, seed=seed)
-    counts = split.agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("item_id").alias("n_items"),
+    sizes = split.agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
         F.count(F.when(F.col("split") == "validation", 1)).alias("n_validation"),
     )
@@ -147,20 +144,19 @@ def model_selection(lines: DataFrame, seed: int = als.DEFAULT_SEED) -> DataFrame
     best = result.best
     best_err = next(err for p, err, _ in result.points if p.index == best.index)
     held_out = als.evaluate_best(result, split)
-    # Both sides are single-row aggregates of the same data; unionByName +
+    # All parts are single-row aggregates of the same data; unionByName +
     # max folds them into one row without a join.
     metric_cols = [
         "n_ratings", "n_users", "n_items", "n_train", "n_validation",
         "n_test", "model_rmse", "n_test_predicted", "mean_rating", "baseline_rmse_all",
         "improvement_pct",
     ]
-    left = counts.select(
-        *[F.col(c) if c in counts.columns else F.lit(None).alias(c) for c in metric_cols]
-    )
-    right = held_out.select(
-        *[F.col(c) if c in held_out.columns else F.lit(None).alias(c) for c in metric_cols]
-    )
-    folded = left.unionByName(right, allowMissingColumns=False).agg(
+    parts = [ev.profile(rows), sizes, held_out]
+    aligned = [
+        p.select(*[F.col(c).cast("double") if c in p.columns else F.lit(None).cast("double").alias(c) for c in metric_cols])
+        for p in parts
+    ]
+    folded = aligned[0].unionByName(aligned[1]).unionByName(aligned[2]).agg(
         *[F.max(c).alias(c) for c in metric_cols]
     )
     return folded.select(
@@ -182,9 +178,21 @@ def model_selection(lines: DataFrame, seed: int = als.DEFAULT_SEED) -> DataFrame
     )
 
 
-def run_model_selection(spark: SparkSession, text_path: str, seed: int = als.DEFAULT_SEED) -> DataFrame:
-    """The tuning job with the rating text location as its parameter."""
-    return model_selection(read_rating_text(spark, text_path), seed)
+def run_model_selection(
+    spark: SparkSession,
+    text_path: str,
+    seed: int = als.DEFAULT_SEED,
+    rejects_path: str | None = None,
+) -> DataFrame:
+    """The tuning job with the rating text location as its parameter.
+
+    With ``rejects_path`` the malformed lines and their reasons are written
+    there (replacing an earlier quarantine) before tuning starts.
+    """
+    lines = read_rating_text(spark, text_path)
+    if rejects_path:
+        _rejects(lines).write.mode("overwrite").parquet(rejects_path)
+    return model_selection(lines, seed)
 
 
 def als_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,3 +36,16 @@ def test_trailing_rows_sql_equals_dataframe_version(spark):
     via_df = sorted(map(tuple, trailing_rows_sum(rows).collect()), key=str)
     assert via_sql == via_df
     assert [r[3] for r in sorted(via_df, key=lambda t: (t[0], t[1])) if r[0] == 1] == [1, 3, 7, 15, 30, 60]
+
+
+def test_command_line_batch_jobs(spark, tmp_path):
+    from kestrel.__main__ import main
+
+    text = tmp_path / "durations.txt"
+    # Made-up duration lines, one of them malformed.
+    text.write_text("1,2016-01-01,5\r\n1,2016-01-02,7\r\nbad line\r\n1,2016-01-04,\r\n")
+    out, rejects = str(tmp_path / "out"), str(tmp_path / "rejects")
+    main(["trailing-sum", "--text", str(text), "--output", out, "--rejects", rejects])
+    sums = sorted((str(r.event_date), r.sum_duration) for r in spark.read.parquet(out).collect())
+    assert sums == [("2016-01-01", 5), ("2016-01-02", 12), ("2016-01-04", 12)]
+    assert [r.line for r in spark.read.parquet(rejects).collect()] == ["bad line\r"]
