@@ -6,15 +6,19 @@ day, then value ascending with NULL first; rows equal in both are
 interchangeable, so any order among them gives the same multiset of sums.
 
 A window partitioned by the key alone sends a whole key to one task, and a
-single product code can hold a large share of all rows.  These operators
-partition row-level windows by ``(key, day)`` instead and bring in what
-crosses a day boundary from a per-day table, which has one row per active
-day and therefore stays small however many rows a key has:
+single product code (or one repeated line) can hold a large share of all
+rows.  No operator here does that:
 
 * day-level frames (cumulative by date, trailing calendar days, trailing
-  active days) are computed on the per-day table and joined back;
-* row-level frames (cumulative by row, trailing four rows) combine a
-  ``(key, day)`` window with a carry-in from earlier days.
+  active days) are computed on a per-day table, bounded by the calendar,
+  and joined back to the rows;
+* row-level frames (cumulative by row, trailing rows) first collapse copies
+  of a (key, day, value) into a count, then cut each day's distinct values
+  into fixed-width value segments.  Each level - values in a segment,
+  segments in a day, days in a key - is a window bounded by its own
+  dimension, and passes its prefix sum and its last few values on to the
+  next.  Rows are expanded back from the counts; groups of very many copies
+  are cut into chunks that are shuffled apart before they are expanded.
 """
 
 from __future__ import annotations
