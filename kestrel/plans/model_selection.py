@@ -22,7 +22,7 @@ from kestrel.sources.rating_text import (
     ratings_from_lines,
     read_rating_text,
 )
-from kestrel.session import read_table
+from kestrel.session import persisted, read_table
 
 LINES_TABLE = "rating_lines"
 
@@ -110,28 +110,45 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.to_frame(spark)
 
 
+def _one_row(df: DataFrame) -> DataFrame:
+    """Compute a one-row metrics frame now, so its cached inputs can be released."""
+    return df.sparkSession.createDataFrame([df.first()], df.schema)
+
+
 def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    split, result = _time_grid(spark, data_dir)
-    best = result.best
-    return als.evaluate_best(result, split).select(
-        F.lit(best.rank).cast("int").alias("best_rank"),
-        F.lit(float(best.reg)).alias("best_reg"),
-        F.lit(best.iterations).cast("int").alias("best_iterations"),
-        F.col("model_rmse").alias("test_rmse"),
-        "n_test_predicted",
-        "n_test",
-        "mean_rating",
-        "baseline_rmse_all",
-        "baseline_rmse_matched",
-        "improvement_pct",
-        "improvement_matched_pct",
-    )
+    # Parse the text once for the grid, the held-out scoring and the baselines.
+    with persisted(_time_split(spark, data_dir)) as split:
+        result = als.grid_search(_train(split), split.where(F.col("split") == "validation"))
+        best = result.best
+        return _one_row(
+            als.evaluate_best(result, split).select(
+                F.lit(best.rank).cast("int").alias("best_rank"),
+                F.lit(float(best.reg)).alias("best_reg"),
+                F.lit(best.iterations).cast("int").alias("best_iterations"),
+                F.col("model_rmse").alias("test_rmse"),
+                "n_test_predicted",
+                "n_test",
+                "mean_rating",
+                "baseline_rmse_all",
+                "baseline_rmse_matched",
+                "improvement_pct",
+                "improvement_matched_pct",
+            )
+        )
 
 
 def model_selection(lines: DataFrame, seed: int = als.DEFAULT_SEED) -> DataFrame:
-    """The tuning job over a DataFrame of text ``line`` rows; one result row."""
-    rows = ratings_from_lines(lines)
-    split = ev.random_split(rows, seed=seed)
+    """The tuning job over a DataFrame of text ``line`` rows; one result row.
+
+    The text is parsed and split once and kept (memory, then disk) while the
+    profile, the grid and the held-out scoring reuse it.
+    """
+    with persisted(ev.random_split(ratings_from_lines(lines), seed=seed)) as split:
+        return _one_row(_select_and_score(split, seed))
+
+
+def _select_and_score(split: DataFrame, seed: int) -> DataFrame:
+    rows = split.drop("split")
     sizes = split.agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
         F.count(F.when(F.col("split") == "validation", 1)).alias("n_validation"),

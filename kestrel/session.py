@@ -9,7 +9,9 @@ caller) goes under the shared folder the cluster names in
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -77,3 +79,17 @@ def ship_package(spark: SparkSession, zip_path: str) -> str:
                     zf.write(full, os.path.relpath(full, parent))
     spark.sparkContext.addPyFile(zip_path)
     return zip_path
+
+
+@contextmanager
+def persisted(df):
+    """Keep ``df`` in memory (spilling to disk) while a job reuses it, then release it.
+
+    Lost blocks are recomputed from the lineage, so an executor loss costs
+    time, not results.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
