@@ -1,4 +1,5 @@
-"""Command-line jobs: ``spark-submit --py-files kestrel.zip -m kestrel <job> ...``.
+"""Command-line jobs: ``python -m kestrel <job> ...`` or
+``spark-submit --py-files kestrel.zip kestrel/__main__.py <job> ...``.
 
 Batch jobs write their result (parquet or a catalog table) and streaming jobs
 run until stopped, resuming from their checkpoint.
