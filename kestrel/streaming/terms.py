@@ -349,3 +349,35 @@ def read_ttl_runs(
         F.col("total").cast("bigint").alias("total"),
         (newest_us - F.col("last_seen_us") > ttl_seconds * MICROS).alias("expired"),
     )
+
+
+def read_ttl_state_sizes(spark: SparkSession, output_path: str) -> DataFrame:
+    """Size of the job's live state after every micro-batch that changed it.
+
+    ``(batch_id, live_keys, live_total)``: open runs kept in the state store
+    after the batch, and the sum of their totals.  Every call of the state
+    callback re-reports a term's open runs (or a marker when none is left),
+    so each emission replaces the term's previous contribution; the sizes
+    are running sums of those per-term changes.  Runs whose idle time has
+    passed but that the watermark still holds open count as live here.
+    """
+    rows = sinks.read_batches(spark, output_path, RUN_SCHEMA).where(
+        F.col("token").isNotNull() & ~F.col("is_final")
+    )
+    per_token = rows.groupBy("token", "batch_id").agg(
+        F.count("run_start_us").alias("_keys"),
+        F.coalesce(F.sum("total"), F.lit(0)).alias("_total"),
+    )
+    w = Window.partitionBy("token").orderBy("batch_id")
+    deltas = per_token.select(
+        "batch_id",
+        (F.col("_keys") - F.coalesce(F.lag("_keys").over(w), F.lit(0))).alias("_dk"),
+        (F.col("_total") - F.coalesce(F.lag("_total").over(w), F.lit(0))).alias("_dt"),
+    ).groupBy("batch_id").agg(F.sum("_dk").alias("_dk"), F.sum("_dt").alias("_dt"))
+    # One row per micro-batch: a small table, so a single ordered window is fine.
+    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return deltas.select(
+        "batch_id",
+        F.sum("_dk").over(upto).cast("bigint").alias("live_keys"),
+        F.sum("_dt").over(upto).cast("bigint").alias("live_total"),
+    )

@@ -88,6 +88,12 @@ def test_runs_expire_after_idle_ttl_and_resume(spark, tmp_path, lateness):
             stream = stream_captured_records(spark, src, max_files_per_trigger=1)
             sinks.run_to_end(terms.start_ttl_runs(stream, out, ckpt, lateness=lateness, trigger=ONCE), 300)
     s = lambda sec: T0 + dt.timedelta(seconds=100 + sec)
+    if lateness == "0 seconds":
+        # The first two batches leave a and b live (totals 1+1, then 2+1); with
+        # no lateness allowed, the stream ends with only c live.
+        sizes = [tuple(r)[1:] for r in terms.read_ttl_state_sizes(spark, out).orderBy("batch_id").collect()]
+        assert sizes[:2] == [(2, 2), (2, 3)]
+        assert sizes[-1] == (1, 1)
     got = sorted(tuple(r) for r in terms.read_ttl_runs(spark, out).collect())
     assert got == [
         ("a", s(0), s(50), 2, True),
