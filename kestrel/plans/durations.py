@@ -54,43 +54,53 @@ def run_trailing_rows_sum(
 
 
 def durations_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid duration lines as typed rows, repeats kept."""
     return _rows(spark, data_dir)
 
 
 def duration_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invalid duration line with the reason it was set aside."""
     return _rejects(_lines(spark, data_dir))
 
 
 def trailing_rows_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's duration plus the three rows before it per product code."""
     return win.trailing_rows_sum(_rows(spark, data_dir))
 
 
 def trailing_rows_sum_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trailing four-row sums computed from SQL text over a named view."""
     return trailing_rows_sql(spark, _rows(spark, data_dir))
 
 
 def cumulative_range_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total by date; rows of the same date share one total."""
     return win.cumulative_range_sum(_rows(spark, data_dir))
 
 
 def cumulative_rows_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total row by row; rows of the same date get successive totals."""
     return win.cumulative_rows_sum(_rows(spark, data_dir))
 
 
 def trailing_days_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum over the row's day and the three calendar days before it."""
     return win.trailing_days_sum(_rows(spark, data_dir))
 
 
 def daily_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total duration and row count per product code and day."""
     daily = win.daily_totals(_rows(spark, data_dir))
     return daily.selectExpr("pcode", "event_date", "total AS total_duration", "n_rows")
 
 
 def daily_trailing_rows_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals plus those of the three previous active days."""
     return win.daily_trailing_rows_sum(_rows(spark, data_dir))
 
 
 def duration_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per (code, day), per code and overall, with the grouping level."""
     return win.rollup_totals(_rows(spark, data_dir))
 
 

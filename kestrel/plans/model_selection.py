@@ -40,38 +40,47 @@ def _time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rating lines as typed rows, repeats kept."""
     return _rows(spark, data_dir)
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invalid rating line with the reason it was set aside."""
     return _rejects(_lines(spark, data_dir))
 
 
 def ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of ratings, distinct users and distinct items."""
     return ev.profile(_rows(spark, data_dir))
 
 
 def ratings_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact row count with HyperLogLog distinct users and items."""
     return ev.profile_approx(_rows(spark, data_dir))
 
 
 def ratings_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 60/20/20 train, validation and test assignment per row."""
     return ev.random_split(_rows(spark, data_dir), seed=als.DEFAULT_SEED)
 
 
 def ratings_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split on the last digit of the timestamp: 0-5 train, 6-7 validation, 8-9 test."""
     return _time_split(spark, data_dir)
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of predicting every test rating with the train+validation mean."""
     return ev.mean_baseline(_time_split(spark, data_dir))
 
 
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of the per-item train mean over the test rows it can predict."""
     return ev.prediction_rmse(_time_split(spark, data_dir))
 
 
 def baseline_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent by which the per-item mean beats the global mean, on all and on predicted test rows."""
     split = _time_split(spark, data_dir)
     compared = ev.compare_to_mean(split, ev.item_mean_predictions(split))
     return compared.select(
@@ -88,11 +97,13 @@ def _train(split: DataFrame) -> DataFrame:
 
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and item factors of ALS (rank 8, regularisation 0.1, 10 iterations) fitted on train."""
     model = als.fit(_train(_time_split(spark, data_dir)), rank=8, reg=0.1, iterations=10)
     return als.factors(model)
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ALS predictions for the test rows whose user and item occur in train."""
     split = _time_split(spark, data_dir)
     model = als.fit(_train(split), rank=8, reg=0.1, iterations=10)
     test = split.where(F.col("split") == "test").select("user_id", "item_id", "rating")
@@ -106,6 +117,7 @@ def _time_grid(spark: SparkSession, data_dir: str):
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of the eight ALS grid points, with the winner flagged."""
     _, result = _time_grid(spark, data_dir)
     return result.to_frame(spark)
 
@@ -116,6 +128,7 @@ def _one_row(df: DataFrame) -> DataFrame:
 
 
 def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out RMSE of the best grid point against the mean, with both row counts."""
     # Parse the text once for the grid, the held-out scoring and the baselines.
     with persisted(_time_split(spark, data_dir)) as split:
         result = als.grid_search(_train(split), split.where(F.col("split") == "validation"))
@@ -213,6 +226,7 @@ def run_model_selection(
 
 
 def als_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuning job end to end on a random split: profile, grid, test error, gain over the mean."""
     return model_selection(_lines(spark, data_dir))
 
 

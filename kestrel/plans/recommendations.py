@@ -61,61 +61,75 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current rating per (user, item): the latest non-NULL one."""
     return _ratings(spark, data_dir)
 
 
 def item_rating_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: number of effective ratings and the Euclidean norm of its ratings."""
     return rating_norms(_ratings(spark, data_dir), "item_id")
 
 
 def user_rating_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: number of effective ratings and the Euclidean norm of their ratings."""
     return rating_norms(_ratings(spark, data_dir), "user_id")
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw cosine of every co-rated item pair, both directions."""
     return rec.item_similarity(_ratings(spark, data_dir))
 
 
 def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw cosine of every pair of users sharing an item, both directions."""
     return rec.user_similarity(_ratings(spark, data_dir))
 
 
 def user_similarity_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User cosine on ratings truncated toward zero (3.5 counts as 3)."""
     return rec.user_similarity(_ratings(spark, data_dir), truncate=True)
 
 
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's ten highest cosines, ranked (ties to the smaller id)."""
     return rec.item_neighbors(_ratings(spark, data_dir), 10)
 
 
 def user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten highest cosines, ranked (ties to the smaller id)."""
     return rec.user_neighbors(_ratings(spark, data_dir), 10)
 
 
 def item_neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's ten nearest neighbours as one list ordered by rank."""
     return neighbor_lists(item_neighbors(spark, data_dir), "item_id")
 
 
 def user_item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's (item, rating) history as one list sorted by item."""
     return rating_lists(_ratings(spark, data_dir), "user_id", "item_id")
 
 
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours of a user's rated items that the user has not rated, with how many rated items led there."""
     ratings = _ratings(spark, data_dir)
     return rec.unseen_candidates(ratings, rec.item_neighbors(ratings, 10))
 
 
 def item_cf_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-based CF: each user's ten best unseen items through ten item neighbours."""
     _ratings(spark, data_dir)
     return run_item_cf(spark, RATINGS_TABLE, k=10, n=10)
 
 
 def user_cf_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-based CF: each user's ten best unseen items from their ten most similar users."""
     _ratings(spark, data_dir)
     return run_user_cf(spark, RATINGS_TABLE, k=10, n=10)
 
 
 def user_cf_recommend_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-based CF with cosines on truncated ratings and scores on full ratings."""
     _ratings(spark, data_dir)
     return run_user_cf(spark, RATINGS_TABLE, k=10, n=10, truncate_similarity=True)
 

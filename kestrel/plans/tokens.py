@@ -22,24 +22,29 @@ def term_lines(spark: SparkSession, data_dir: str, topics: str = TERM_TOPICS) ->
 
 
 def kafka_value_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record values of the subscribed term topics as text, key dropped."""
     return term_lines(spark, data_dir)
 
 
 def space_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of every space-separated term of the subscribed topics."""
     return tok.token_counts(tok.explode_tokens(term_lines(spark, data_dir), tok.space_tokens))
 
 
 def whitespace_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of every white-space separated handle of the visitor lines."""
     lines = read_table(spark, data_dir, "word_lines")
     return tok.token_counts(tok.explode_tokens(lines, tok.whitespace_tokens))
 
 
 def tab_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of every tab-separated token, punctuation included."""
     lines = read_table(spark, data_dir, "tab_lines")
     return tok.token_counts(tok.explode_tokens(lines, tok.tab_tokens))
 
 
 def unblocked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of tab-separated tokens that are not on the block list."""
     lines = read_table(spark, data_dir, "tab_lines")
     blocked = read_table(spark, data_dir, "blocked_tokens")
     tokens = tok.drop_blocked(tok.explode_tokens(lines, tok.tab_tokens), blocked)
