@@ -40,15 +40,20 @@ def explode_tokens(
     value_col: str = "value",
     keep: tuple[str, ...] = (),
     with_position: bool = False,
+    drop_empty: bool = False,
 ) -> DataFrame:
     """One row per token of every line, with the ``keep`` columns carried along.
 
-    ``with_position`` adds the 0-based ``position`` of the token in its line.
+    ``with_position`` adds the 0-based ``position`` of the token in its line
+    (positions count empty tokens too).  Empty tokens are kept by default,
+    as line splitting produces them; ``drop_empty`` removes them.
     """
     arr = splitter(F.col(value_col))
     if with_position:
-        return lines.select(*keep, F.posexplode(arr).alias("position", "token"))
-    return lines.select(*keep, F.explode(arr).alias("token"))
+        out = lines.select(*keep, F.posexplode(arr).alias("position", "token"))
+    else:
+        out = lines.select(*keep, F.explode(arr).alias("token"))
+    return out.where(F.col("token") != "") if drop_empty else out
 
 
 def token_counts(tokens: DataFrame, token_col: str = "token") -> DataFrame:

@@ -69,3 +69,10 @@ def test_block_list_is_whole_token_and_exact(spark):
         kept = drop_blocked(explode_tokens(lines, tab_tokens), blocked, broadcast=broadcast)
         counts = {r.token: r["count"] for r in token_counts(kept).collect()}
         assert counts == {"a": 3, "b!": 1, " .": 1, "": 1}
+
+
+def test_empty_tokens_are_kept_unless_dropped(spark):
+    lines = spark.createDataFrame([("a\t\tb",), ("",)], "value string")
+    kept = sorted(r.token for r in explode_tokens(lines, tab_tokens).collect())
+    dropped = sorted(r.token for r in explode_tokens(lines, tab_tokens, drop_empty=True).collect())
+    assert kept == ["", "", "a", "b"] and dropped == ["a", "b"]
