@@ -18,7 +18,7 @@ from kestrel.operators import recommend as rec
 from kestrel.operators.neighbors import neighbor_lists
 from kestrel.operators.ratings import latest_ratings, rating_lists, rating_norms
 from kestrel.sources.catalog import read_ratings_table, register_table, write_table
-from kestrel.session import table_path
+from kestrel.session import persisted, table_path
 
 RATINGS_TABLE = "ratings"
 
@@ -35,9 +35,16 @@ def run_item_cf(
     n: int = 10,
     output_table: str | None = None,
 ) -> DataFrame:
-    """Item-based CF: each user's ``n`` best unseen items via ``k`` item neighbours."""
-    result = rec.item_cf_recommend(effective_ratings(spark, source_table), k, n)
-    return write_table(result, output_table) if output_table else result
+    """Item-based CF: each user's ``n`` best unseen items via ``k`` item neighbours.
+
+    When publishing, the effective ratings are kept (memory, then disk) for
+    the run, since similarity, scoring and the seen-item filter all read them.
+    """
+    ratings = effective_ratings(spark, source_table)
+    if not output_table:
+        return rec.item_cf_recommend(ratings, k, n)
+    with persisted(ratings) as kept:
+        return write_table(rec.item_cf_recommend(kept, k, n), output_table)
 
 
 def run_user_cf(
@@ -48,11 +55,15 @@ def run_user_cf(
     output_table: str | None = None,
     truncate_similarity: bool = False,
 ) -> DataFrame:
-    """User-based CF: each user's ``n`` best unseen items from ``k`` similar users."""
-    result = rec.user_cf_recommend(
-        effective_ratings(spark, source_table), k, n, truncate_similarity
-    )
-    return write_table(result, output_table) if output_table else result
+    """User-based CF: each user's ``n`` best unseen items from ``k`` similar users.
+
+    When publishing, the effective ratings are kept for the run, as above.
+    """
+    ratings = effective_ratings(spark, source_table)
+    if not output_table:
+        return rec.user_cf_recommend(ratings, k, n, truncate_similarity)
+    with persisted(ratings) as kept:
+        return write_table(rec.user_cf_recommend(kept, k, n, truncate_similarity), output_table)
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
