@@ -152,24 +152,80 @@ def _baseline_rmse(m: Column, s: Column, q: Column, n: Column) -> Column:
     return F.when(n > 0, F.sqrt(F.greatest(F.try_divide(sse, n.cast("double")), F.lit(0.0))))
 
 
-def item_mean_predictions(split_ratings: DataFrame, rating_col: str = "rating") -> DataFrame:
-    """Test rows with ``prediction`` = the item's mean train rating (NULL if unknown)."""
-    means = (
-        split_ratings.where(F.col("split") == "train")
-        .groupBy("item_id")
-        .agg(F.avg(rating_col).alias("prediction"))
+def item_mean_comparison(split_ratings: DataFrame, rating_col: str = "rating") -> DataFrame:
+    """The per-item train mean as a predictor, against the train+validation mean.
+
+    One row: ``model_rmse`` over the test rows whose item has train rows,
+    ``n_predicted``, ``n_test``, ``mean_rating``, ``baseline_rmse_all``,
+    ``baseline_rmse_matched`` and both improvements in percent.
+
+    Each item's test error around its mean m is
+    n m^2 - 2 m sum r + sum r^2, so one grouping by item of per-split sums
+    and one fold give every figure: the data is read once and never joined
+    to the item means.
+    """
+    r = F.col(rating_col).cast("double")
+    split = F.col("split")
+    is_train = split == "train"
+    is_fit = split.isin("train", "validation")
+    is_test = split == "test"
+    per_item = split_ratings.groupBy("item_id").agg(
+        F.sum(F.when(is_train, r)).alias("_ts"),
+        F.count(F.when(is_train, r)).alias("_tn"),
+        F.sum(F.when(is_fit, r)).alias("_fs"),
+        F.count(F.when(is_fit, r)).alias("_fn"),
+        F.count(F.when(is_test, F.lit(1))).alias("_n"),
+        F.coalesce(F.sum(F.when(is_test, r)), F.lit(0.0)).alias("_s"),
+        F.coalesce(F.sum(F.when(is_test, r * r)), F.lit(0.0)).alias("_q"),
+    )
+    m_i = F.col("_ts") / F.col("_tn")
+    hit = F.col("_tn") > 0
+    item_sse = F.col("_n") * m_i * m_i - 2 * m_i * F.col("_s") + F.col("_q")
+    totals = per_item.agg(
+        F.sum(F.when(hit, item_sse)).alias("_sse"),
+        F.coalesce(F.sum(F.when(hit, F.col("_n"))), F.lit(0)).alias("n_predicted"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("n_test"),
+        F.sum("_fs").alias("_s_fit"),
+        F.sum("_fn").alias("_n_fit"),
+        F.sum("_s").alias("_s_all"),
+        F.sum("_q").alias("_q_all"),
+        F.sum(F.when(hit, F.col("_s"))).alias("_s_hit"),
+        F.sum(F.when(hit, F.col("_q"))).alias("_q_hit"),
+    )
+    mean = F.try_divide(F.col("_s_fit"), F.col("_n_fit").cast("double"))
+    # Cancellation can leave a tiny negative instead of zero.
+    model = F.when(
+        F.col("n_predicted") > 0,
+        F.sqrt(F.greatest(F.col("_sse") / F.col("n_predicted"), F.lit(0.0))),
+    )
+    return (
+        totals.select("*", mean.alias("mean_rating"))
+        .select(
+            model.alias("model_rmse"),
+            "n_predicted",
+            "n_test",
+            "mean_rating",
+            _baseline_rmse(F.col("mean_rating"), F.col("_s_all"), F.col("_q_all"), F.col("n_test")).alias(
+                "baseline_rmse_all"
+            ),
+            _baseline_rmse(F.col("mean_rating"), F.col("_s_hit"), F.col("_q_hit"), F.col("n_predicted")).alias(
+                "baseline_rmse_matched"
+            ),
+        )
+        .select(
+            "*",
+            improvement_pct(F.col("baseline_rmse_all"), F.col("model_rmse")).alias("improvement_pct"),
+            improvement_pct(F.col("baseline_rmse_matched"), F.col("model_rmse")).alias(
+                "improvement_matched_pct"
+            ),
+        )
     )
-    return split_ratings.where(F.col("split") == "test").join(means, "item_id", "left")
 
 
 def prediction_rmse(split_ratings: DataFrame, rating_col: str = "rating") -> DataFrame:
     """RMSE of the per-item mean predictor over the test rows it can predict."""
-    pred = item_mean_predictions(split_ratings, rating_col)
-    err = F.col("prediction") - F.col(rating_col)
-    return pred.agg(
-        rmse_from_sums(F.sum(_sq(err)), F.count("prediction")).alias("rmse"),
-        F.count("prediction").alias("n_predicted"),
-        F.count(F.lit(1)).alias("n_test"),
+    return item_mean_comparison(split_ratings, rating_col).select(
+        F.col("model_rmse").alias("rmse"), "n_predicted", "n_test"
     )
 
 

@@ -81,8 +81,7 @@ def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent by which the per-item mean beats the global mean, on all and on predicted test rows."""
-    split = _time_split(spark, data_dir)
-    compared = ev.compare_to_mean(split, ev.item_mean_predictions(split))
+    compared = ev.item_mean_comparison(_time_split(spark, data_dir))
     return compared.select(
         "model_rmse",
         "baseline_rmse_all",
