@@ -110,3 +110,12 @@ def test_grid_of_eight_in_nested_order():
         (8, 0.01, 10), (8, 0.01, 20), (8, 0.1, 10), (8, 0.1, 20),
         (12, 0.01, 10), (12, 0.01, 20), (12, 0.1, 10), (12, 0.1, 20),
     ]
+
+
+def test_profile_ignores_null_keys_and_handles_empty_input(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, 1.0, 1), (None, 2, 1.0, 1), (1, None, 1.0, 1)], "user_id int, item_id int, rating double, ts long"
+    )
+    assert tuple(ev.profile(rows).first()) == (3, 1, 2)
+    empty = spark.createDataFrame([], "user_id int, item_id int, rating double, ts long")
+    assert tuple(ev.profile(empty).first()) == (0, 0, 0)
