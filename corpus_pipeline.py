@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import exact_dedup, mixing, near_dedup, packing, queries, toxicity
-from kestrel.llm.storage import share_code, written
-from kestrel.session import read_table
+from kestrel.llm.storage import written
+from kestrel.session import read_table, share_package
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    share_code(spark)
+    share_package(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids with their places in sequences of 4096 tokens."""
-    share_code(spark)
+    share_package(spark)
     return packing.pack_documents(docs, queries.tokenizer_path("word_bpe_49k.json"))
 
 

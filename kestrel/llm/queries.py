@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import exact_dedup, licenses, mixing, near_dedup, packing, secrets, token_counts, token_files, top_vectors, toxicity
-from kestrel.llm.storage import share_code, shared_folder, written
-from kestrel.session import read_table
+from kestrel.llm.storage import shared_folder, written
+from kestrel.session import read_table, share_package
 
 
 def tokenizer_path(name: str) -> str:
@@ -26,7 +26,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The forest learns from the findings whose format settles their label.
     """
-    share_code(spark)
+    share_package(spark)
     found = written(secrets.candidates(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json")), "secret-candidates")
     labelled = found.withColumn("label", secrets.format_labels()).where("label is not null")
     if labelled.limit(1).count() == 0:
@@ -36,20 +36,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
-    share_code(spark)
+    share_package(spark)
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding of each document."""
-    share_code(spark)
+    share_package(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", token_counts.lines("text").alias("lines"))
     return token_counts.count_section_tokens(docs, "lines", tokenizer_path("byte_bpe_50k.json"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
-    share_code(spark)
+    share_package(spark)
     vectors = written(top_vectors.integer_vectors(read_table(spark, data_dir, "embeddings")), "integer-vectors")
     return top_vectors.top_vectors(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
@@ -61,7 +61,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
-    share_code(spark)
+    share_package(spark)
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"), 1, 4096)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(written(digests, "token-pieces"), 4096)
@@ -74,7 +74,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, size and checksum of every document's ids, read back from token files."""
-    share_code(spark)
+    share_package(spark)
     path = f"{shared_folder(spark)}/token-files-{os.urandom(8).hex()}"
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"))
     return token_files.with_checksums(token_files.read_tokens(spark, path))
@@ -91,7 +91,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    share_code(spark)
+    share_package(spark)
     return toxicity.fit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out()))
 
 

@@ -7,15 +7,10 @@ without that setting (as in tests) gets a folder in its warehouse.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.session import ship_package
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder for checkpoints, set first where it is unset."""
@@ -38,14 +33,3 @@ def written(df: DataFrame, name: str, **options: str | int) -> DataFrame:
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-@lru_cache(maxsize=None)
-def _ship(application: str, spark: SparkSession) -> None:
-    # The driver serves this file to the executors, which keep copies of their own.
-    ship_package(spark, os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="kestrel-")), "kestrel.zip"))
-
-
-def share_code(spark: SparkSession) -> None:
-    """Let this session's Python workers import the package, wherever the session was started."""
-    _ship(spark.sparkContext.applicationId, spark)

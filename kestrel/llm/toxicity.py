@@ -147,7 +147,7 @@ def _unlike(features: list[bytes]) -> np.ndarray:
 
 
 def fit_weights(
-    labels: np.ndarray, features: list[bytes], swapped: dict[int, bytes], ridge: float = 0.02, fairness: float = 1.0, steps: int = 400
+    labels: np.ndarray, features: list[bytes], swapped: dict[int, bytes], ridge: float = 0.02, fairness: float = 10.0, steps: int = 400
 ) -> ToxicityModel:
     """Fit the model; ``swapped`` holds the features of the copies of some rows, by row number.
 
