@@ -38,22 +38,27 @@ def _parser() -> argparse.ArgumentParser:
 
     j = jobs.add_parser("blocklist-counts", help="per-interval tab-token counts of landed line files")
     j.add_argument("--lines", required=True, help="folder of (line_id, value, received_at) files")
+    j.add_argument("--max-files", type=int, default=100, help="files of a micro-batch at most")
     j.add_argument("--blocked", required=True, help="parquet block list with a token column")
     j.add_argument("--output", required=True)
     j.add_argument("--checkpoint", required=True)
 
     j = jobs.add_parser("visitor-labels", help="new or returning label per handle occurrence")
     j.add_argument("--lines", required=True)
+    j.add_argument("--max-files", type=int, default=100, help="files of a micro-batch at most")
     j.add_argument("--output", required=True)
     j.add_argument("--checkpoint", required=True)
 
-    for name in ("term-counts", "term-runs"):
-        j = jobs.add_parser(name, help="Kafka term interval counts" if name == "term-counts" else "Kafka term runs with idle expiry")
+    for name, helptext in (
+        ("term-counts", "Kafka term counts per interval, for running totals and expiring runs"),
+        ("term-totals", "one running count per Kafka term, kept in state"),
+    ):
+        j = jobs.add_parser(name, help=helptext)
         j.add_argument("--brokers", required=True)
         j.add_argument("--topics", default="term-events,term-events-mobile")
         j.add_argument("--output", required=True)
         j.add_argument("--checkpoint", required=True)
-        j.add_argument("--lateness", default="4 hours")
+        j.add_argument("--max-records", type=int, default=5_000_000, help="records of a micro-batch at most")
     return p
 
 
@@ -74,18 +79,18 @@ def main(argv: list[str] | None = None) -> None:
         durations.run_trailing_rows_sum(spark, args.text, args.rejects).write.mode("overwrite").parquet(args.output)
     else:
         if args.job == "blocklist-counts":
-            stream = spark.readStream.schema(blocklist.LINE_SCHEMA).parquet(args.lines)
+            stream = spark.readStream.schema(blocklist.LINE_SCHEMA).option("maxFilesPerTrigger", args.max_files).parquet(args.lines)
             blocked = spark.read.parquet(args.blocked)
             query = blocklist.start_blocklist_counts(stream, blocked, args.output, args.checkpoint)
         elif args.job == "visitor-labels":
-            stream = spark.readStream.schema(blocklist.LINE_SCHEMA).parquet(args.lines)
+            stream = spark.readStream.schema(blocklist.LINE_SCHEMA).option("maxFilesPerTrigger", args.max_files).parquet(args.lines)
             query = visitors.start_visitor_labels(stream, args.output, args.checkpoint)
         else:
             from kestrel.sources.kafka import stream_kafka
 
-            records = stream_kafka(spark, args.brokers, args.topics)
-            start = terms.start_interval_counts if args.job == "term-counts" else terms.start_ttl_runs
-            query = start(records, args.output, args.checkpoint, lateness=args.lateness, topics=args.topics)
+            records = stream_kafka(spark, args.brokers, args.topics, max_offsets_per_trigger=args.max_records)
+            start = terms.start_interval_counts if args.job == "term-counts" else terms.start_term_totals
+            query = start(records, args.output, args.checkpoint, topics=args.topics)
         query.awaitTermination()
 
 

@@ -47,5 +47,5 @@ def parse_iso_date(text: Column) -> Column:
     """A ``yyyy-mm-dd`` string naming a real calendar day, else NULL."""
     day = text.try_cast("date")
     return F.when(
-        text.rlike(ISO_DATE_TEXT) & (F.date_format(day, "yyyy-MM-dd") == text), day
+        text.rlike(ISO_DATE_TEXT) & (day.cast("string") == text), day
     )

@@ -126,30 +126,31 @@ def mean_baseline(split_ratings: DataFrame, rating_col: str = "rating") -> DataF
     sums = split_ratings.agg(
         F.sum(F.when(is_fit, r)).alias("_s_fit"),
         F.count(F.when(is_fit, r)).alias("_n_fit"),
-        F.sum(F.when(is_test, r)).alias("_s_test"),
-        F.sum(F.when(is_test, _sq(r))).alias("_q_test"),
+        F.avg(F.when(is_test, r)).alias("_avg_test"),
+        F.var_pop(F.when(is_test, r)).alias("_var_test"),
         F.count(F.when(is_test, F.lit(1))).alias("n_test"),
     )
     m = F.try_divide(F.col("_s_fit"), F.col("_n_fit").cast("double"))
     return sums.select(
         m.alias("mean_rating"),
         "n_test",
-        "_s_test",
-        "_q_test",
+        "_avg_test",
+        "_var_test",
     ).select(
         "mean_rating",
-        _baseline_rmse(F.col("mean_rating"), F.col("_s_test"), F.col("_q_test"), F.col("n_test")).alias(
+        _baseline_rmse(F.col("mean_rating"), F.col("_avg_test"), F.col("_var_test")).alias(
             "baseline_rmse"
         ),
         "n_test",
     )
 
 
-def _baseline_rmse(m: Column, s: Column, q: Column, n: Column) -> Column:
-    """RMSE of a constant prediction m from sum r, sum r^2 and n."""
-    sse = q - 2 * m * s + n * m * m
-    # Cancellation can leave a tiny negative instead of zero.
-    return F.when(n > 0, F.sqrt(F.greatest(F.try_divide(sse, n.cast("double")), F.lit(0.0))))
+def _baseline_rmse(m: Column, average: Column, variance: Column) -> Column:
+    """RMSE of a constant prediction m from the ratings' mean and variance.
+
+    Both terms are squares of small differences, so large ratings lose no digits.
+    """
+    return F.sqrt(variance + _sq(average - m))
 
 
 def item_mean_comparison(split_ratings: DataFrame, rating_col: str = "rating") -> DataFrame:
@@ -159,10 +160,9 @@ def item_mean_comparison(split_ratings: DataFrame, rating_col: str = "rating") -
     ``n_predicted``, ``n_test``, ``mean_rating``, ``baseline_rmse_all``,
     ``baseline_rmse_matched`` and both improvements in percent.
 
-    Each item's test error around its mean m is
-    n m^2 - 2 m sum r + sum r^2, so one grouping by item of per-split sums
-    and one fold give every figure: the data is read once and never joined
-    to the item means.
+    An item's squared test error around any constant c is
+    n (variance + (mean - c)^2), so one grouping by item gives every figure:
+    the data is read once and never joined to the item means.
     """
     r = F.col(rating_col).cast("double")
     split = F.col("split")
@@ -175,42 +175,31 @@ def item_mean_comparison(split_ratings: DataFrame, rating_col: str = "rating") -
         F.sum(F.when(is_fit, r)).alias("_fs"),
         F.count(F.when(is_fit, r)).alias("_fn"),
         F.count(F.when(is_test, F.lit(1))).alias("_n"),
-        F.coalesce(F.sum(F.when(is_test, r)), F.lit(0.0)).alias("_s"),
-        F.coalesce(F.sum(F.when(is_test, r * r)), F.lit(0.0)).alias("_q"),
+        F.avg(F.when(is_test, r)).alias("_avg"),
+        F.var_pop(F.when(is_test, r)).alias("_var"),
     )
-    m_i = F.col("_ts") / F.col("_tn")
+    mean = per_item.agg(F.try_divide(F.sum("_fs"), F.sum("_fn").cast("double")).alias("mean_rating"))
     hit = F.col("_tn") > 0
-    item_sse = F.col("_n") * m_i * m_i - 2 * m_i * F.col("_s") + F.col("_q")
-    totals = per_item.agg(
-        F.sum(F.when(hit, item_sse)).alias("_sse"),
+
+    def squares(constant: Column) -> Column:
+        return F.col("_n") * (F.col("_var") + _sq(F.col("_avg") - constant))
+
+    totals = per_item.join(F.broadcast(mean), F.lit(True)).agg(  # one row
+        F.sum(F.when(hit, squares(F.col("_ts") / F.col("_tn")))).alias("_sse"),
+        F.sum(squares(F.col("mean_rating"))).alias("_sse_all"),
+        F.sum(F.when(hit, squares(F.col("mean_rating")))).alias("_sse_hit"),
         F.coalesce(F.sum(F.when(hit, F.col("_n"))), F.lit(0)).alias("n_predicted"),
         F.coalesce(F.sum("_n"), F.lit(0)).alias("n_test"),
-        F.sum("_fs").alias("_s_fit"),
-        F.sum("_fn").alias("_n_fit"),
-        F.sum("_s").alias("_s_all"),
-        F.sum("_q").alias("_q_all"),
-        F.sum(F.when(hit, F.col("_s"))).alias("_s_hit"),
-        F.sum(F.when(hit, F.col("_q"))).alias("_q_hit"),
-    )
-    mean = F.try_divide(F.col("_s_fit"), F.col("_n_fit").cast("double"))
-    # Cancellation can leave a tiny negative instead of zero.
-    model = F.when(
-        F.col("n_predicted") > 0,
-        F.sqrt(F.greatest(F.col("_sse") / F.col("n_predicted"), F.lit(0.0))),
+        F.first("mean_rating").alias("mean_rating"),
     )
     return (
-        totals.select("*", mean.alias("mean_rating"))
-        .select(
-            model.alias("model_rmse"),
+        totals.select(
+            rmse_from_sums(F.col("_sse"), F.col("n_predicted")).alias("model_rmse"),
             "n_predicted",
             "n_test",
             "mean_rating",
-            _baseline_rmse(F.col("mean_rating"), F.col("_s_all"), F.col("_q_all"), F.col("n_test")).alias(
-                "baseline_rmse_all"
-            ),
-            _baseline_rmse(F.col("mean_rating"), F.col("_s_hit"), F.col("_q_hit"), F.col("n_predicted")).alias(
-                "baseline_rmse_matched"
-            ),
+            rmse_from_sums(F.col("_sse_all"), F.col("n_test")).alias("baseline_rmse_all"),
+            rmse_from_sums(F.col("_sse_hit"), F.col("n_predicted")).alias("baseline_rmse_matched"),
         )
         .select(
             "*",
@@ -264,17 +253,15 @@ def compare_to_mean(
         F.sum(F.when(hit, _sq(F.col("_p") - rr))).alias("_sse"),
         F.count(F.when(hit, F.lit(1))).alias("n_test_predicted"),
         F.count(F.when(test, F.lit(1))).alias("n_test"),
-        F.sum(F.when(test, rr)).alias("_s_all"),
-        F.sum(F.when(test, _sq(rr))).alias("_q_all"),
-        F.sum(F.when(hit, rr)).alias("_s_hit"),
-        F.sum(F.when(hit, _sq(rr))).alias("_q_hit"),
+        F.avg(F.when(test, rr)).alias("_avg_all"),
+        F.var_pop(F.when(test, rr)).alias("_var_all"),
+        F.avg(F.when(hit, rr)).alias("_avg_hit"),
+        F.var_pop(F.when(hit, rr)).alias("_var_hit"),
     )
     m = F.try_divide(F.col("_s_fit"), F.col("_n_fit").cast("double"))
     model = rmse_from_sums(F.col("_sse"), F.col("n_test_predicted"))
-    base_all = _baseline_rmse(F.col("mean_rating"), F.col("_s_all"), F.col("_q_all"), F.col("n_test"))
-    base_hit = _baseline_rmse(
-        F.col("mean_rating"), F.col("_s_hit"), F.col("_q_hit"), F.col("n_test_predicted")
-    )
+    base_all = _baseline_rmse(F.col("mean_rating"), F.col("_avg_all"), F.col("_var_all"))
+    base_hit = _baseline_rmse(F.col("mean_rating"), F.col("_avg_hit"), F.col("_var_hit"))
     return (
         both.select("*", m.alias("mean_rating"))
         .select(

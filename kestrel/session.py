@@ -8,8 +8,10 @@ caller) goes under the shared folder the cluster names in
 
 from __future__ import annotations
 
-import uuid
+import os
+import tempfile
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
@@ -40,16 +42,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def scratch_location(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; pass an explicit location instead"
-        )
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -66,7 +58,6 @@ def ship_package(spark: SparkSession, zip_path: str) -> str:
     Stateful streaming callbacks run in Python workers, which must import
     ``kestrel``.  On a cluster, ``--py-files`` at submit time does the same.
     """
-    import os
     import zipfile
 
     root = os.path.dirname(os.path.abspath(__file__))
@@ -81,6 +72,17 @@ def ship_package(spark: SparkSession, zip_path: str) -> str:
     return zip_path
 
 
+@lru_cache(maxsize=None)
+def _share(application: str, spark: SparkSession) -> None:
+    # The driver serves this file to the executors, which keep copies of their own.
+    ship_package(spark, os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="kestrel-")), "kestrel.zip"))
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let this session's Python workers import the package, wherever the session was started."""
+    _share(spark.sparkContext.applicationId, spark)
+
+
 @contextmanager
 def persisted(df):
     """Keep ``df`` in memory (spilling to disk) while a job reuses it, then release it.

@@ -1,42 +1,34 @@
 """Running and expiring term counts over a Kafka record stream.
 
 Records of the subscribed topics are decoded from UTF-8 and split at single
-spaces; every occurrence keeps its record ``timestamp``, so late records
-count at their own time.  A watermark with a lateness bound (default four
-hours) tells Spark when no more records for a time can arrive; it must
-exceed the source's worst lateness for results to be exact.
-
-Two jobs:
-
-* ``start_interval_counts`` - a JVM streaming aggregation of occurrences per
-  (10-second interval, term) in update mode.  Running totals (the count of a
-  term in all records before an interval's end) and the size of the live
-  expiring state at each interval end are derived from this compact table.
-* ``start_ttl_runs`` - per term, occurrences form runs that end after 60 idle
-  seconds (a gap of exactly 60 s continues the run).  ``applyInPandasWithState``
-  keeps each term's open runs; a run becomes final once the watermark passes
-  ``last_seen + ttl``, is reported once, and is dropped from state, so a
-  later occurrence starts again from zero.  Open runs are re-reported after
-  every change, so the output is complete at any point of the stream.
+spaces; every occurrence keeps its record ``timestamp``, so a late record
+counts at its own time, however late it comes.
+
+``start_interval_counts`` writes, for every micro-batch, the number of
+occurrences and the first and last time of each (10-second interval, term).
+A reader adds up the parts that micro-batches hold of the same interval, so no state is
+kept for late records and no watermark drops any.  This compact table gives:
+
+* running totals (the count of a term in all records before an interval's end),
+* term runs that end after 60 idle seconds (a gap of exactly 60 s continues the
+  run): no gap above the TTL fits inside an interval, so runs are exact,
+* the size of the live expiring state at each interval end.
+
+``start_term_totals`` keeps one running count per term in Spark's state store
+for consumers that need totals as they change.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.operators import tokens as tok
 from kestrel.sources.kafka import TERM_TOPICS, subscribe, value_lines
 from kestrel.streaming import sinks
 
-DEFAULT_LATENESS = "4 hours"
 DEFAULT_TTL_SECONDS = 60
 DEFAULT_INTERVAL_SECONDS = 10
 MICROS = 1_000_000
@@ -56,8 +48,6 @@ def term_occurrences(
     return lines.select("timestamp", explode(arr).alias("token"))
 
 
-# ---------------------------------------------------------------- interval counts
-
 INTERVAL_SCHEMA = T.StructType(
     [
         T.StructField("batch_start", T.TimestampType()),
@@ -69,21 +59,14 @@ INTERVAL_SCHEMA = T.StructType(
 )
 
 
-def interval_counts(
-    occurrences: DataFrame,
-    interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
-    lateness: str = DEFAULT_LATENESS,
-) -> DataFrame:
-    """Streaming count, first and last time per (interval, term)."""
-    return (
-        occurrences.withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", f"{interval_seconds} seconds"), "token")
-        .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.min("timestamp").alias("first_seen"),
-            F.max("timestamp").alias("last_seen"),
-        )
-        .select(F.col("window.start").alias("batch_start"), "token", "count", "first_seen", "last_seen")
+def interval_counts(occurrences: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+    """Count, first and last time per (interval, term)."""
+    return occurrences.groupBy(
+        F.window("timestamp", f"{interval_seconds} seconds").start.alias("batch_start"), "token"
+    ).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
     )
 
 
@@ -92,30 +75,52 @@ def start_interval_counts(
     output_path: str,
     checkpoint: str,
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
-    lateness: str = DEFAULT_LATENESS,
     topics: str = TERM_TOPICS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the interval-count job on a Kafka record stream."""
-    counts = interval_counts(term_occurrences(records, topics), interval_seconds, lateness)
+    """Start the interval-count job on a Kafka record stream.
+
+    Records without a term are kept under a NULL term: their times count for
+    the stream's newest timestamp.
+    """
     return sinks.start(
-        counts,
+        records,
         output_path,
         checkpoint,
         trigger or {"processingTime": f"{interval_seconds} seconds"},
-        output_mode="update",
+        transform=lambda batch: interval_counts(term_occurrences(batch, topics, keep_empty=True), interval_seconds),
     )
 
 
-def read_interval_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    """The latest update of every (interval, term) count."""
-    rows = sinks.read_batches(spark, output_path, INTERVAL_SCHEMA)
-    latest = F.max_by(F.struct("count", "first_seen", "last_seen"), "batch_id").alias("v")
-    return rows.groupBy("batch_start", "token").agg(latest).select(
-        "batch_start", "token", "v.count", "v.first_seen", "v.last_seen"
+def _merged_parts(spark: SparkSession, output_path: str) -> DataFrame:
+    parts = sinks.read_batches(spark, output_path, INTERVAL_SCHEMA)
+    return parts.groupBy("batch_start", "token").agg(
+        F.sum("count").alias("count"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
 
 
+def read_interval_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """Count, first and last time of every (interval, term) over all micro-batches."""
+    return _merged_parts(spark, output_path).where("token is not null")
+
+
+TOTAL_SCHEMA = T.StructType([T.StructField("token", T.StringType()), T.StructField("total", T.LongType())])
+
+
+def start_term_totals(
+    records: DataFrame, output_path: str, checkpoint: str, topics: str = TERM_TOPICS, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start the job that keeps one running count per term in the state store."""
+    totals = term_occurrences(records, topics).groupBy("token").agg(F.count(F.lit(1)).alias("total"))
+    return sinks.start(totals, output_path, checkpoint, trigger, output_mode="update")
+
+
+def read_term_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """Each term's latest running count."""
+    rows = sinks.read_batches(spark, output_path, TOTAL_SCHEMA)
+    return rows.groupBy("token").agg(F.max("total").alias("total"))
+
+
 def running_counts(counts: DataFrame) -> DataFrame:
     """Per (interval, term present in it): occurrences before the interval's end.
 
@@ -200,184 +205,27 @@ def read_state_snapshot(
     return live_state_sizes(read_interval_counts(spark, output_path), ttl_seconds)
 
 
-# --------------------------------------------------------------------- TTL runs
-
-RUN_SCHEMA = T.StructType(
-    [
-        T.StructField("token", T.StringType()),
-        T.StructField("run_start_us", T.LongType()),
-        T.StructField("last_seen_us", T.LongType()),
-        T.StructField("total", T.LongType()),
-        T.StructField("is_final", T.BooleanType()),
-    ]
-)
-RUN_STATE = T.StructType(
-    [
-        T.StructField("starts", T.ArrayType(T.LongType())),
-        T.StructField("lasts", T.ArrayType(T.LongType())),
-        T.StructField("totals", T.ArrayType(T.LongType())),
-    ]
-)
-
-
-def merge_runs(
-    starts: np.ndarray, lasts: np.ndarray, totals: np.ndarray, gap_us: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge runs (and single occurrences) whose gap is at most ``gap_us``."""
-    if len(starts) == 0:
-        return starts, lasts, totals
-    order = np.argsort(starts, kind="stable")
-    s, l, c = starts[order], lasts[order], totals[order]
-    reach = np.maximum.accumulate(l)
-    new = np.ones(len(s), dtype=bool)
-    new[1:] = s[1:] - reach[:-1] > gap_us
-    first = np.flatnonzero(new)
-    return s[first], np.maximum.reduceat(l, first), np.add.reduceat(c, first)
-
-
-def run_tracker(ttl_seconds: int = DEFAULT_TTL_SECONDS):
-    """The state callback keeping one term's open runs."""
-    ttl_us = ttl_seconds * MICROS
-
-    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        token = key[0]
-        if state.exists:
-            old = state.get
-            starts = np.asarray(old[0], dtype=np.int64)
-            lasts = np.asarray(old[1], dtype=np.int64)
-            totals = np.asarray(old[2], dtype=np.int64)
-        else:
-            starts = lasts = totals = np.empty(0, dtype=np.int64)
-        if not state.hasTimedOut:
-            frames = [c["ts_us"].to_numpy(dtype=np.int64) for c in chunks]
-            points = np.concatenate(frames) if frames else np.empty(0, dtype=np.int64)
-            starts = np.concatenate([starts, points])
-            lasts = np.concatenate([lasts, points])
-            totals = np.concatenate([totals, np.ones(len(points), dtype=np.int64)])
-        starts, lasts, totals = merge_runs(starts, lasts, totals, ttl_us)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        final = lasts + ttl_us < watermark_us
-        open_ = ~final
-        if open_.any():
-            state.update((starts[open_].tolist(), lasts[open_].tolist(), totals[open_].tolist()))
-            due_ms = int((lasts[open_].min() + ttl_us) // 1000) + 1
-            state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        out = pd.DataFrame(
-            {
-                "token": token,
-                "run_start_us": np.concatenate([starts[final], starts[open_]]),
-                "last_seen_us": np.concatenate([lasts[final], lasts[open_]]),
-                "total": np.concatenate([totals[final], totals[open_]]),
-                "is_final": np.concatenate(
-                    [np.ones(final.sum(), dtype=bool), np.zeros(open_.sum(), dtype=bool)]
-                ),
-            }
-        )
-        if not open_.any():
-            # Marks that the term has no open run any more.
-            marker = pd.DataFrame(
-                {"token": [token], "run_start_us": [None], "last_seen_us": [None], "total": [None], "is_final": [False]}
-            )
-            out = pd.concat([out, marker], ignore_index=True)
-        out["run_start_us"] = out["run_start_us"].astype("Int64")
-        out["last_seen_us"] = out["last_seen_us"].astype("Int64")
-        out["total"] = out["total"].astype("Int64")
-        yield out
-
-    return track
-
-
-def ttl_runs_stream(
-    occurrences: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS, lateness: str = DEFAULT_LATENESS
-) -> DataFrame:
-    """The stateful run tracking of a ``(timestamp, token)`` stream."""
-    return (
-        occurrences.withWatermark("timestamp", lateness)
-        .select("timestamp", "token", F.unix_micros("timestamp").alias("ts_us"))
-        .groupBy("token")
-        .applyInPandasWithState(
-            run_tracker(ttl_seconds),
-            RUN_SCHEMA,
-            RUN_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
-def start_ttl_runs(
-    records: DataFrame,
-    output_path: str,
-    checkpoint: str,
-    ttl_seconds: int = DEFAULT_TTL_SECONDS,
-    lateness: str = DEFAULT_LATENESS,
-    topics: str = TERM_TOPICS,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start the expiring-count job on a Kafka record stream (10 s batches live)."""
-    # Term-less records are tracked under a NULL key: their times count for
-    # the stream's newest timestamp but they never form a term run.
-    occurrences = term_occurrences(records, topics, keep_empty=True)
-    runs = ttl_runs_stream(occurrences, ttl_seconds, lateness)
-    return sinks.start(runs, output_path, checkpoint, trigger or {"processingTime": "10 seconds"})
-
-
 def read_ttl_runs(
     spark: SparkSession, output_path: str, ttl_seconds: int = DEFAULT_TTL_SECONDS
 ) -> DataFrame:
-    """One row per run: final runs plus each term's latest open runs.
+    """One row per run of a term: its start, last occurrence and total.
 
-    ``expired`` is true when the latest kept timestamp of the stream (the
-    latest ``last_seen`` of any tracked key, term-less records included) is
-    more than the TTL after the run's last occurrence.
+    ``expired`` is true when the latest kept timestamp of the stream (records
+    without terms included) is more than the TTL after the run's last
+    occurrence.  The TTL must be at least the job's interval.
     """
-    rows = sinks.read_batches(spark, output_path, RUN_SCHEMA)
-    finals = rows.where(F.col("is_final"))
-    provisional = rows.where(~F.col("is_final"))
-    latest = provisional.groupBy("token").agg(F.max("batch_id").alias("batch_id"))
-    current = provisional.join(latest, ["token", "batch_id"]).where(F.col("run_start_us").isNotNull())
-    tracked = finals.unionByName(current)
-    newest = tracked.agg(F.max("last_seen_us")).first()[0]
-    runs = tracked.where(F.col("token").isNotNull())
-    newest_us = F.lit(newest if newest is not None else 0).cast("bigint")
-    return runs.select(
-        "token",
-        F.timestamp_micros("run_start_us").alias("run_start"),
-        F.timestamp_micros("last_seen_us").alias("last_seen"),
-        F.col("total").cast("bigint").alias("total"),
-        (newest_us - F.col("last_seen_us") > ttl_seconds * MICROS).alias("expired"),
-    )
-
-
-def read_ttl_state_sizes(spark: SparkSession, output_path: str) -> DataFrame:
-    """Size of the job's live state after every micro-batch that changed it.
-
-    ``(batch_id, live_keys, live_total)``: open runs kept in the state store
-    after the batch, and the sum of their totals.  Every call of the state
-    callback re-reports a term's open runs (or a marker when none is left),
-    so each emission replaces the term's previous contribution; the sizes
-    are running sums of those per-term changes.  Runs whose idle time has
-    passed but that the watermark still holds open count as live here.
-    """
-    rows = sinks.read_batches(spark, output_path, RUN_SCHEMA).where(
-        F.col("token").isNotNull() & ~F.col("is_final")
-    )
-    per_token = rows.groupBy("token", "batch_id").agg(
-        F.count("run_start_us").alias("_keys"),
-        F.coalesce(F.sum("total"), F.lit(0)).alias("_total"),
+    parts = _merged_parts(spark, output_path)
+    w = Window.partitionBy("token").orderBy("batch_start")
+    idle = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(w))
+    runs = (
+        parts.where("token is not null")
+        .withColumn("_new", F.when(idle <= ttl_seconds * MICROS, 0).otherwise(1))
+        .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("token", "_run")
+        .agg(F.min("first_seen").alias("run_start"), F.max("last_seen").alias("last_seen"), F.sum("count").alias("total"))
     )
-    w = Window.partitionBy("token").orderBy("batch_id")
-    deltas = per_token.select(
-        "batch_id",
-        (F.col("_keys") - F.coalesce(F.lag("_keys").over(w), F.lit(0))).alias("_dk"),
-        (F.col("_total") - F.coalesce(F.lag("_total").over(w), F.lit(0))).alias("_dt"),
-    ).groupBy("batch_id").agg(F.sum("_dk").alias("_dk"), F.sum("_dt").alias("_dt"))
-    # One row per micro-batch: a small table, so a single ordered window is fine.
-    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return deltas.select(
-        "batch_id",
-        F.sum("_dk").over(upto).cast("bigint").alias("live_keys"),
-        F.sum("_dt").over(upto).cast("bigint").alias("live_total"),
+    newest = parts.agg(F.max("last_seen").alias("_newest"))
+    idle_now = F.unix_micros("_newest") - F.unix_micros("last_seen")
+    return runs.join(F.broadcast(newest), F.lit(True)).select(  # one row
+        "token", "run_start", "last_seen", "total", (idle_now > ttl_seconds * MICROS).alias("expired")
     )

@@ -1,5 +1,6 @@
 """Splits, error metrics and the factor model."""
 
+import math
 import random
 
 import pytest
@@ -119,3 +120,16 @@ def test_profile_ignores_null_keys_and_handles_empty_input(spark):
     assert tuple(ev.profile(rows).first()) == (3, 1, 2)
     empty = spark.createDataFrame([], "user_id int, item_id int, rating double, ts long")
     assert tuple(ev.profile(empty).first()) == (0, 0, 0)
+
+
+@pytest.mark.parametrize("level,tolerance", [(1e5, 1e-9), (1e9, 1e-8)])
+def test_errors_keep_their_digits_on_large_ratings(spark, level, tolerance):
+    rows = [("train", 1, level), ("train", 1, level + 2), ("test", 1, level), ("test", 1, level + 3), ("test", 1, level), ("test", 2, level + 1)]
+    ratings = spark.createDataFrame([(1, item, r, split) for split, item, r in rows], "user_id long, item_id long, rating double, split string")
+    every = math.sqrt((1 + 4 + 1 + 0) / 4)
+    assert ev.mean_baseline(ratings).first()["baseline_rmse"] == pytest.approx(every, abs=tolerance)
+    row = ev.item_mean_comparison(ratings).first()
+    assert row["model_rmse"] == pytest.approx(math.sqrt((1 + 4 + 1) / 3), abs=tolerance)
+    assert row["baseline_rmse_all"] == pytest.approx(every, abs=tolerance)
+    predicted = ratings.where("split = 'test'").withColumn("prediction", F.lit(level + 1))
+    assert ev.compare_to_mean(ratings, predicted).first()["baseline_rmse_all"] == pytest.approx(every, abs=tolerance)

@@ -79,21 +79,14 @@ TTL_BATCHES = [
 ]
 
 
-@pytest.mark.parametrize("lateness", ["4 hours", "0 seconds"])
-def test_runs_expire_after_idle_ttl_and_resume(spark, tmp_path, lateness):
+def test_runs_expire_after_idle_ttl_and_resume(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     for i, batch in enumerate(TTL_BATCHES):
         _publish(spark, _records(batch), KAFKA_RECORD_SCHEMA, src, i)
         if i in (1, 4):  # stop part-way, then restart from the checkpoint
             stream = stream_captured_records(spark, src, max_files_per_trigger=1)
-            sinks.run_to_end(terms.start_ttl_runs(stream, out, ckpt, lateness=lateness, trigger=ONCE), 300)
+            sinks.run_to_end(terms.start_interval_counts(stream, out, ckpt, trigger=ONCE), 300)
     s = lambda sec: T0 + dt.timedelta(seconds=100 + sec)
-    if lateness == "0 seconds":
-        # The first two batches leave a and b live (totals 1+1, then 2+1); with
-        # no lateness allowed, the stream ends with only c live.
-        sizes = [tuple(r)[1:] for r in terms.read_ttl_state_sizes(spark, out).orderBy("batch_id").collect()]
-        assert sizes[:2] == [(2, 2), (2, 3)]
-        assert sizes[-1] == (1, 1)
     got = sorted(tuple(r) for r in terms.read_ttl_runs(spark, out).collect())
     assert got == [
         ("a", s(0), s(50), 2, True),
@@ -119,3 +112,35 @@ def test_running_counts_and_live_state(spark, tmp_path):
     # At the end of the interval starting at 100 s, a (last seen exactly 60 s
     # before) is still live with 2, b restarted at 105 s and c has 1.
     assert live == [(s(0), 2, 2), (s(50), 2, 3), (s(100), 3, 4), (s(200), 1, 1)]
+
+
+def test_late_records_count_at_their_own_time_after_a_restart(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    hours = 3600
+    for i, batch in enumerate([[(0, ("a", 5 * hours))], [(1, ("a", 0)), (2, ("a", 30))]]):
+        _publish(spark, _records(batch), KAFKA_RECORD_SCHEMA, src, i)
+        sinks.run_to_end(terms.start_interval_counts(stream_captured_records(spark, src), out, ckpt, trigger=ONCE), 300)
+    s = lambda sec: T0 + dt.timedelta(seconds=100 + sec)
+    assert sorted(tuple(r) for r in terms.read_running_counts(spark, out).collect()) == [
+        (s(0), "a", 1), (s(30), "a", 2), (s(5 * hours), "a", 3),
+    ]
+    assert sorted(tuple(r) for r in terms.read_ttl_runs(spark, out).collect()) == [
+        ("a", s(0), s(30), 2, True), ("a", s(5 * hours), s(5 * hours), 1, False),
+    ]
+
+
+def test_a_record_without_terms_moves_the_stream_clock(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _publish(spark, _records([(0, ("a", 0)), (1, ("  ", 100))]), KAFKA_RECORD_SCHEMA, src, 0)
+    sinks.run_to_end(terms.start_interval_counts(stream_captured_records(spark, src), out, ckpt, trigger=ONCE), 300)
+    s = T0 + dt.timedelta(seconds=100)
+    assert [tuple(r) for r in terms.read_ttl_runs(spark, out).collect()] == [("a", s, s, 1, True)]
+
+
+def test_running_totals_stay_in_state(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, batch in enumerate(TTL_BATCHES[:4]):
+        _publish(spark, _records(batch), KAFKA_RECORD_SCHEMA, src, i)
+        if i % 2:
+            sinks.run_to_end(terms.start_term_totals(stream_captured_records(spark, src), out, ckpt, trigger=ONCE), 300)
+    assert sorted(tuple(r) for r in terms.read_term_totals(spark, out).collect()) == [("a", 2), ("b", 2), ("c", 1)]
