@@ -161,7 +161,8 @@ def _confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
             F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(n_tasks))).otherwise(F.xxhash64("component", "_meet.low", "_meet.high")).alias("task"),
         )
     )
-    texts = docs.select("doc_id", "text").join(groups, F.col("doc_id") == F.col("node"), "left_semi")
+    # A merge join at every size: the groups grow with the corpus, so they are never sent to all tasks.
+    texts = docs.select("doc_id", "text").join(groups.hint("merge"), F.col("doc_id") == F.col("node"), "left_semi")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 4 << 20):
