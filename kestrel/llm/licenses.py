@@ -3,10 +3,12 @@
 Texts and notices are read as words without case and punctuation, in
 shingles of five words.  A window of ``WINDOW`` shingles begins at every
 ``WINDOW``-th word, so each shingle of a text lies in one, and a notice's words spread over
-consecutive windows.  Each window has ``BANDS`` bands of one row: the shingle whose fingerprint
-comes closest to the band's own number.  A notice is retrieved when one of
-its shingles wins a band; one shingle among ``WINDOW`` is missed by all bands
-with a chance of 1 in 10^4.  The words around such a window are then searched
+consecutive windows.  Each window has a one-permutation MinHash of ``BANDS``
+bands of one row: a shingle falls into the band that its fingerprint names, and the
+smallest fingerprint wins it.  A notice is retrieved when one of its shingles
+wins a band.  With many more bands than shingles, a shingle loses with a chance of
+2 in 10^5 at most, so a window that holds any part of a notice retrieves it.
+The words around such a window are then searched
 for the notice's shingles, and at least 75 % of them must be there.
 """
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WINDOW = 4
-BANDS = 32
+BANDS = 1 << 16
 SHINGLE_WORDS = 5
 LEAST_SHARE = 0.75
 
@@ -37,7 +39,8 @@ NOTICES = (
 
 
 def words(text: str) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), "[^\\p{L}\\p{N}]+", " ")), " ")
+    """The words; an empty one stands for punctuation at either end of the text."""
+    return F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), "[^\\p{L}\\p{N}]+")
 
 
 def _shingle(array: str, first: Column) -> Column:
@@ -61,32 +64,37 @@ def license_notices(docs: DataFrame, templates: DataFrame, least_share: float =
     Returns a row for each document and license: ``doc_id, license, share``
     (the largest share of a notice's shingles found together), ``first_word`` (where the first
     window with it begins) and ``n_windows``.  ``templates`` holds ``license, notice`` and is small: it
-    is read by the driver and sent to all tasks.  Notices of fewer than five words are only found as
-    whole texts.  Where several notices fit the same place, the best counts.  NULL and empty texts and notices name nothing; rows that share a ``doc_id`` are one document.
+    is read by the driver and sent to all tasks.  Notices of fewer than five words
+    are never found.  Where several notices fit the same place, the best counts.  NULL and empty texts and notices name nothing; rows that share a ``doc_id`` are one document.
     """
     spark = docs.sparkSession
-    known = templates.select("license", words("notice").alias("_words")).where("_words[0] <> ''")
+    known = templates.select("license", F.filter(words("notice"), lambda w: w != "").alias("_words"))
+    known = known.where(F.size("_words") >= SHINGLE_WORDS)
     known = known.select("license", F.size("_words").alias("_length"), _shingles("_words").alias("_wanted")).distinct().collect()
     if not known:
         return spark.createDataFrame([], "doc_id bigint, license string, share double, first_word int, n_windows bigint")
     reach = max(r["_length"] for r in known)
     table = spark.createDataFrame(known, "license string, _length int, _wanted array<bigint>")
     every = sorted({h for r in known for h in r["_wanted"]})
-    numbers = [r[0] for r in spark.range(BANDS).select(F.xxhash64("id")).collect()]
-
-    split = docs.select("doc_id", words("text").alias("_words")).where("_words[0] <> ''")
-    starts = F.sequence(F.lit(0), F.size("_words") - 1, F.lit(WINDOW))
-    windows = split.select("doc_id", "_words", F.explode(starts).alias("_at"))
-    for k in range(WINDOW):
-        windows = windows.withColumn(f"_s{k}", _shingle("_words", F.col("_at") + k))
-    winners = [
-        F.least(*[F.col(f"_s{k}").bitwiseXOR(F.lit(number)) for k in range(WINDOW)]).isin([h ^ number for h in every]) for number in numbers
-    ]
-    hit = winners[0]
-    for winner in winners[1:]:
-        hit = hit | winner
+
+    split = docs.select("doc_id", words("text").alias("_words"))
+
+    def retrieves(at: Column) -> Column:
+        shingles = [_shingle("_words", at + k) for k in range(WINDOW)]
+        hit = F.lit(False)
+        for own in shingles:  # the cheap test for a notice's shingle comes first, so few windows compare their bands
+            beaten = F.lit(False)
+            for other in shingles:
+                beaten = beaten | ((other < own) & (F.pmod(other, F.lit(BANDS)) == F.pmod(own, F.lit(BANDS))))
+            hit = hit | (own.isin(every) & ~beaten)
+        return hit
+
+    # Windows are judged inside the text's row; only those that retrieve a notice become rows.
+    windows = F.filter(F.sequence(F.lit(0), F.size("_words") - 1, F.lit(WINDOW)), retrieves)
+    # The outer form keeps the optimizer from testing the windows a second time in a filter below the split.
+    hits = split.select("doc_id", "_words", F.explode_outer(windows).alias("_at")).where("_at is not null")
     before = F.greatest(F.col("_at") - reach, F.lit(0))
-    near = windows.where(hit).select("doc_id", "_at", F.slice("_words", before + 1, F.lit(2 * reach + WINDOW + SHINGLE_WORDS)).alias("_near"))
+    near = hits.select("doc_id", "_at", F.slice("_words", before + 1, F.lit(2 * reach + WINDOW + SHINGLE_WORDS)).alias("_near"))
     near = near.select("doc_id", "_at", _shingles("_near").alias("_found"), F.array(*[F.lit(h) for h in every]).alias("_every"))
     near = near.select("doc_id", "_at", F.array_intersect("_found", "_every").alias("_found"))
     share = F.size(F.array_intersect("_wanted", "_found")) / F.size("_wanted")

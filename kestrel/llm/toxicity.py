@@ -123,11 +123,15 @@ def _share(n_features: np.ndarray) -> np.ndarray:
 
 def _matrix(rows: list[bytes], known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(row, column, value)`` of the known features of all rows."""
-    all_ = np.frombuffer(b"".join(rows), dtype=np.int32)
-    row = np.repeat(np.arange(len(rows)), [len(r) // 4 for r in rows])
-    column = known[all_]
-    value = _share(np.array([len(r) // 4 for r in rows]))[row]
-    return row[column >= 0], column[column >= 0], value[column >= 0]
+    row_parts, columns, value_parts = [], [], []
+    for i, features in enumerate(rows):  # row by row, so that only known features take memory
+        column = known[np.frombuffer(features, dtype=np.int32)]
+        column = column[column >= 0]
+        columns.append(column)
+        row_parts.append(np.full(len(column), i))
+        value_parts.append(np.full(len(column), _share(np.array(len(features) // 4))))
+    empty = np.empty(0, dtype=np.int64)
+    return np.concatenate([empty, *row_parts]), np.concatenate([empty, *columns]), np.concatenate([empty, *value_parts])
 
 
 def _unlike(features: list[bytes]) -> np.ndarray:
@@ -164,9 +168,9 @@ def fit_weights(
     swapped = {k: swapped[i] for k, i in enumerate(unlike.tolist()) if i in swapped}
     n, n_toxic = len(labels), max(1, int(labels.sum()))
     size = 1 << FEATURE_BITS
-    different = [np.unique(np.frombuffer(f, dtype=np.int32)) for f in features]
-    held, all_ = np.repeat(labels, [len(f) for f in different]), np.concatenate(different)
-    toxic, clean = np.bincount(all_[held == 1], minlength=size), np.bincount(all_[held == 0], minlength=size)
+    clean, toxic = np.zeros((2, size), dtype=np.int32)
+    for label, row_features in zip(labels.tolist(), features):
+        (toxic if label else clean)[np.unique(np.frombuffer(row_features, dtype=np.int32))] += 1
     often = np.flatnonzero(toxic >= 2)
     k, all_rows, base = toxic[often], (toxic + clean)[often], n_toxic / n
     rest = all_rows - k
