@@ -153,4 +153,4 @@ class TextEncoder:
 @lru_cache(maxsize=2)
 def encoder(path: str, with_spans: bool = False) -> TextEncoder:
     """The encoder of this Python worker, which later tasks find filled."""
-    return TextEncoder(path, 400_000 if with_spans else 1_000_000, with_spans)
+    return TextEncoder(path, 300_000 if with_spans else 500_000, with_spans)

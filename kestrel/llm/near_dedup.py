@@ -82,7 +82,7 @@ def sketched_documents(docs: DataFrame) -> DataFrame:
     schema = T.StructType([docs.select("doc_id").schema[0], *SKETCHED.fields])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text", 2 << 20):
             sets = shingle_sets(batch.column("text"))
             keys = band_keys(similarity_sketches(sets)).view(np.int64)
             names = [np.array([mix(s + U64(k)).sum(dtype=U64) for s in sets], dtype=U64).view(np.int64) for k in (1, 2)]
@@ -165,7 +165,7 @@ def _confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(groups.hint("merge"), F.col("doc_id") == F.col("node"), "left_semi")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text", 2 << 20):
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc_id", "shingles"])
 

@@ -35,7 +35,7 @@ _PLACE = mix(np.arange(1, SHINGLE_WORDS + 2, dtype=U64)) | U64(1)
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20
+    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``max_bytes`` of text, or of one longer text."""
     for batch in batches:

@@ -102,7 +102,7 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
             cut = np.searchsorted(both, np.arange(len(texts) + 1) << FEATURE_BITS)
             return [(both[a:b] & ((1 << FEATURE_BITS) - 1)).astype(np.int32).tobytes() for a, b in zip(cut[:-1], cut[1:])]
 
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text", 2 << 20):
             texts = batch.column("text")
             swapped = [swap_identity_terms(t or "") for t in texts.to_pylist()]
             other = packed(pa.array([s or "" for s in swapped], pa.string()))
@@ -223,7 +223,7 @@ def scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
         weight[model.features] = model.weights
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2 << 20):
             row, feature = text_features(batch.column("text"))
             held = np.flatnonzero(weight[feature])
             share = _share(np.bincount(row, minlength=len(batch)))
