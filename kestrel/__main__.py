@@ -44,7 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("--checkpoint", required=True)
 
     j = jobs.add_parser("visitor-labels", help="new or returning label per handle occurrence")
-    j.add_argument("--lines", required=True)
+    source = j.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="folder of (line_id, value, received_at) files")
+    source.add_argument("--socket", metavar="HOST:PORT", help="live text lines")
     j.add_argument("--max-files", type=int, default=100, help="files of a micro-batch at most")
     j.add_argument("--output", required=True)
     j.add_argument("--checkpoint", required=True)
@@ -83,7 +85,13 @@ def main(argv: list[str] | None = None) -> None:
             blocked = spark.read.parquet(args.blocked)
             query = blocklist.start_blocklist_counts(stream, blocked, args.output, args.checkpoint)
         elif args.job == "visitor-labels":
-            stream = spark.readStream.schema(blocklist.LINE_SCHEMA).option("maxFilesPerTrigger", args.max_files).parquet(args.lines)
+            if args.socket:
+                from kestrel.sources.socket import stream_socket_lines
+
+                host, port = args.socket.rsplit(":", 1)
+                stream = stream_socket_lines(spark, host, int(port))
+            else:
+                stream = spark.readStream.schema(blocklist.LINE_SCHEMA).option("maxFilesPerTrigger", args.max_files).parquet(args.lines)
             query = visitors.start_visitor_labels(stream, args.output, args.checkpoint)
         else:
             from kestrel.sources.kafka import stream_kafka

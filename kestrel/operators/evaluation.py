@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.copies import COPIES_PER_TASK, expand_copies
+
 SPLITS = ("train", "validation", "test")
 
 
@@ -82,27 +84,26 @@ def random_split(
     ratings: DataFrame,
     weights: tuple[float, float, float] = (0.6, 0.2, 0.2),
     seed: int = 42,
-    columns: list[str] | None = None,
+    copies_per_task: int = COPIES_PER_TASK,
 ) -> DataFrame:
     """Seeded per-row split that does not depend on partitioning.
 
-    Each row draws a uniform number from a 64-bit hash of the seed and its
-    fields, so re-running, repartitioning or recomputing a lost partition
-    gives the same assignment (identical rows share a split).  Adds ``split``.
+    Each row draws a uniform number from a 64-bit hash of the seed, its
+    fields and its number among identical rows, so re-running, repartitioning
+    or recomputing a lost partition gives the same assignment, and a row that
+    is repeated often is spread over the splits.  Adds ``split``.
     """
     if len(weights) != 3 or min(weights) < 0 or sum(weights) <= 0:
         raise ValueError("weights must be three non-negative numbers")
     total = float(sum(weights))
     cut_train = weights[0] / total
     cut_validation = (weights[0] + weights[1]) / total
-    cols = columns or ratings.columns
-    draw = (
-        F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(1 << 53)).cast("double")
-        / float(1 << 53)
-    )
-    return ratings.withColumn(
-        "split",
-        F.when(draw < cut_train, "train").when(draw < cut_validation, "validation").otherwise("test"),
+    cols = ratings.columns
+    rows = expand_copies(ratings.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")), cols, copies_per_task)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *cols, "_k"), F.lit(1 << 53)).cast("double") / float(1 << 53)
+    return rows.select(
+        *cols,
+        F.when(draw < cut_train, "train").when(draw < cut_validation, "validation").otherwise("test").alias("split"),
     )
 
 

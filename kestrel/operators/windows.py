@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.copies import COPIES_PER_TASK, expand_copies
+
 
 def _null_if_empty(total: Column, n_values: Column) -> Column:
     return F.when(n_values > 0, total)
@@ -115,9 +117,6 @@ def daily_trailing_rows_sum(
 
 # Distinct values per value segment of a day (row-level frames).
 SEGMENT_WIDTH = 1024
-# Copies of one (key, day, value) emitted by one task before they are split
-# into chunks spread over the cluster.
-COPIES_PER_TASK = 1_000_000
 # Sorts before every value (NULL durations come first within a day).
 _NULL_SEGMENT = -(2**62)
 
@@ -177,11 +176,12 @@ def _ordered_copies(
     Order within a key: day, then value ascending with NULL first.  Adds
     ``_sum_before`` / ``_n_before`` (non-NULL sum and count of all rows
     before the first copy) and ``_carry`` (the last ``keep`` values before
-    it, NULLs included).
+    it, NULLs included).  Rows without a key or a day are left out.
     """
     v = F.col(value)
-    copies = rows.groupBy(key, day, value).agg(F.count(F.lit(1)).alias("_c"))
-    seg = F.when(v.isNull(), F.lit(_NULL_SEGMENT)).otherwise(F.floor(v / segment_width)).alias("_seg")
+    placed = rows.where(F.col(key).isNotNull() & F.col(day).isNotNull())
+    copies = placed.groupBy(key, day, value).agg(F.count(F.lit(1)).alias("_c"))
+    seg = F.coalesce(F.floor(v / segment_width), F.lit(_NULL_SEGMENT)).alias("_seg")
     g = copies.select(
         key,
         day,
@@ -234,28 +234,6 @@ def _ordered_copies(
     )
 
 
-def _expand_copies(df: DataFrame, copies_per_task: int) -> DataFrame:
-    """One row per copy, with its 1-based copy number ``_k``.
-
-    Groups of more than ``copies_per_task`` copies are cut into chunks that
-    are shuffled apart before they are expanded, so a value repeated by a
-    third of all rows is written by many tasks.
-    """
-    c = F.col("_c")
-    small = df.where(c <= copies_per_task).withColumn("_k", F.explode(F.sequence(F.lit(1), c)))
-    chunk = F.explode(F.sequence(F.lit(0), ((c - 1) / copies_per_task).cast("long")))
-    big = df.where(c > copies_per_task).withColumn("_chunk", chunk)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first = F.col("_chunk") * copies_per_task + 1
-    last = F.least((F.col("_chunk") + 1) * copies_per_task, c)
-    big = (
-        big.repartition(partitions, *[x for x in df.columns if x not in ("_carry",)], "_chunk")
-        .withColumn("_k", F.explode(F.sequence(first, last)))
-        .drop("_chunk")
-    )
-    return small.unionByName(big)
-
-
 def cumulative_rows_sum(
     rows: DataFrame,
     key: str = "pcode",
@@ -271,7 +249,7 @@ def cumulative_rows_sum(
     v = F.col(value).cast("bigint")
     total = F.col("_sum_before") + F.when(v.isNull(), F.lit(0)).otherwise(k * v)
     n_values = F.col("_n_before") + F.when(v.isNull(), F.lit(0)).otherwise(k)
-    return _expand_copies(g, copies_per_task).select(
+    return expand_copies(g, [key, day, value], copies_per_task).select(
         key, day, value, _null_if_empty(total, n_values).alias(out)
     )
 
@@ -310,7 +288,7 @@ def trailing_rows_sum(
     earlier_n = F.size(F.filter(earlier, lambda x: x.isNotNull()))
     total = earlier_sum + F.when(v.isNull(), F.lit(0)).otherwise(own * v)
     n_values = earlier_n + F.when(v.isNull(), F.lit(0)).otherwise(own)
-    return _expand_copies(g, copies_per_task).select(
+    return expand_copies(g, [key, day, value], copies_per_task).select(
         key, day, value, _null_if_empty(total, n_values).alias(out)
     )
 

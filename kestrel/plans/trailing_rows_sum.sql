@@ -6,20 +6,20 @@
 -- duration) collapse into a count; distinct durations of a day fall into
 -- value segments of 1024; each level (durations in a segment, segments in a
 -- day, days in a code) passes its last three durations to the next.  Rows
--- are expanded back from the counts, and groups of more than a million
--- copies are cut into chunks that are spread over the cluster first.
+-- are expanded back from the counts, in chunks of at most a million copies
+-- that are spread over the cluster first.
 --
 -- {rows} names the view of valid (pcode, event_date, duration) rows and
 -- {partitions} the shuffle partition count.
 WITH g AS (
   SELECT pcode, event_date, duration, c,
-         CASE WHEN duration IS NULL THEN -4611686018427387904
-              ELSE floor(duration / 1024) END AS seg,
+         coalesce(floor(duration / 1024), -4611686018427387904) AS seg,
          CASE WHEN duration IS NULL THEN 0 ELSE CAST(duration AS BIGINT) * c END AS s,
          CASE WHEN duration IS NULL THEN 0 ELSE c END AS n,
          array_repeat(duration, CAST(least(c, 3) AS INT)) AS tail
   FROM (SELECT pcode, event_date, duration, count(*) AS c
-        FROM {rows} GROUP BY pcode, event_date, duration)
+        FROM {rows} WHERE pcode IS NOT NULL AND event_date IS NOT NULL
+        GROUP BY pcode, event_date, duration)
 ),
 in_seg AS (
   SELECT *,
@@ -84,14 +84,10 @@ ctx3 AS (
   FROM ctx
 ),
 expanded AS (
-  SELECT pcode, event_date, duration, before3, explode(sequence(1, c)) AS k
-  FROM ctx3 WHERE c <= 1000000
-  UNION ALL
   SELECT /*+ REPARTITION({partitions}, pcode, event_date, duration, chunk) */
          pcode, event_date, duration, before3,
          explode(sequence(chunk * 1000000 + 1, least((chunk + 1) * 1000000, c))) AS k
-  FROM (SELECT *, explode(sequence(0, CAST((c - 1) DIV 1000000 AS BIGINT))) AS chunk
-        FROM ctx3 WHERE c > 1000000)
+  FROM (SELECT *, explode(sequence(0, CAST((c - 1) DIV 1000000 AS BIGINT))) AS chunk FROM ctx3)
 ),
 framed AS (
   SELECT pcode, event_date, duration, least(k, 4) AS own,

@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 
 def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """``(value, received_at)`` for every line read from ``host:port``."""
-    return (
+    """``(line_id, value, received_at)`` for every line read from ``host:port``.
+
+    ``line_id`` is the arrival time in microseconds, so it grows from line to
+    line; the socket reader's clock ticks in milliseconds, and lines of the same
+    tick share theirs.
+    """
+    lines = (
         spark.readStream.format("socket")
         .option("host", host)
         .option("port", port)
+        .option("includeTimestamp", True)
         .load()
-        .select("value", F.current_timestamp().alias("received_at"))
     )
+    return lines.select(F.unix_micros("timestamp").alias("line_id"), "value", F.col("timestamp").alias("received_at"))

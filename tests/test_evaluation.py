@@ -59,6 +59,18 @@ def test_random_split_is_seeded_complete_and_partition_independent(spark):
     assert other <= {"train", "validation", "test"}
 
 
+def test_random_split_spreads_a_row_that_is_a_third_of_the_data(spark):
+    rows = spark.range(30000).select(F.when(F.col("id") < 10000, -1).otherwise(F.col("id")).alias("user_id"), F.lit(None).cast("double").alias("rating"))
+    a = ev.random_split(rows, copies_per_task=700).groupBy("user_id", "split").count()
+    b = ev.random_split(rows.repartition(5), copies_per_task=10**6).groupBy("user_id", "split").count()
+    assert a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+    hot = {r.split: r["count"] for r in a.where("user_id = -1").collect()}
+    assert sum(hot.values()) == 10000
+    for counts, n in ((hot, 10000), ({r.split: r.n for r in a.groupBy("split").agg(F.sum("count").alias("n")).collect()}, 30000)):
+        for name, p in (("train", 0.6), ("validation", 0.2), ("test", 0.2)):
+            assert abs(counts[name] - n * p) <= 4 * (n * p * (1 - p)) ** 0.5
+
+
 def test_profiles(spark):
     rows = spark.createDataFrame([(1, 1, 1.0, 1), (1, 2, 1.0, 1), (2, 2, 1.0, 1), (2, 2, 1.0, 1)], "user_id int, item_id int, rating double, ts long")
     assert tuple(ev.profile(rows).first()) == (4, 2, 2)

@@ -33,3 +33,14 @@ def test_topic_filter_and_pruning_reach_the_scan(spark, data_root):
     plan = tokens.space_token_counts(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(topic, [term-events,term-events-mobile]" in plan
     assert "ReadSchema: struct<value:binary,topic:string>" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [durations.trailing_rows_sum, durations.trailing_rows_sum_sql, durations.cumulative_rows_sum], ids=lambda j: j.__name__
+)
+def test_row_windows_parse_the_text_once(spark, data_root, job):
+    frame = job(spark, os.path.join(data_root, "sf0.001"))
+    frame.collect()
+    # The tree alone: a branch whose shuffle is reused still lists its plan below the reusing node.
+    tree = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert tree.count("FileScan") - tree.count("ReusedExchange") <= 1, tree

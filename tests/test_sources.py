@@ -36,7 +36,13 @@ def test_topic_list():
 
 def test_socket_stream_is_wired_lazily(spark):
     lines = stream_socket_lines(spark, "localhost", 9)
-    assert lines.isStreaming and lines.columns == ["value", "received_at"]
+    assert lines.isStreaming and lines.columns == ["line_id", "value", "received_at"]
+
+
+def test_visitor_labels_resolve_on_a_socket(spark):
+    from kestrel.streaming.visitors import OCCURRENCE_SCHEMA, labelled
+
+    assert labelled(stream_socket_lines(spark, "localhost", 9)).columns == OCCURRENCE_SCHEMA.names
 
 
 def test_kafka_stream_options(spark):
