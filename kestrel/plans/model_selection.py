@@ -109,6 +109,12 @@ def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return als.predict(model, test).select("user_id", "item_id", "rating", "prediction")
 
 
+def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten best unrated items by an ALS model fitted on all valid rating lines."""
+    rows = _rows(spark, data_dir)
+    return als.recommend_unrated(als.fit(rows, rank=8, reg=0.1, iterations=10), rows, 10)
+
+
 def _time_grid(spark: SparkSession, data_dir: str):
     split = _time_split(spark, data_dir)
     result = als.grid_search(_train(split), split.where(F.col("split") == "validation"))

@@ -13,7 +13,9 @@ as the catalog view ``ratings`` and run the same code.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kestrel.operators import popular
 from kestrel.operators import recommend as rec
 from kestrel.operators.neighbors import neighbor_lists
 from kestrel.operators.ratings import latest_ratings, rating_lists, rating_norms
@@ -145,6 +147,22 @@ def user_cf_recommend_truncated(spark: SparkSession, data_dir: str) -> DataFrame
     return run_user_cf(spark, RATINGS_TABLE, k=10, n=10, truncate_similarity=True)
 
 
+def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out items the top tens of item CF, user CF and plain popularity find.
+
+    Ratings whose timestamp ends in 8 or 9 are held out.
+    """
+    ratings = _ratings(spark, data_dir)
+    held_out = F.coalesce(F.pmod("ts", F.lit(10)) >= 8, F.lit(False))
+    train, test = ratings.where(~held_out), ratings.where(held_out)
+    methods = {
+        "item_cf": rec.item_cf_recommend(train, 10, 10),
+        "user_cf": rec.user_cf_recommend(train, 10, 10),
+        "popular": popular.popular_recommend(train, test.select("user_id").distinct(), 10),
+    }
+    return popular.held_out_hits(methods, test)
+
+
 # Reference SQL (DuckDB dialect) for the results above, over a view named
 # ``ratings``; tests compare the Spark jobs with it.
 EFFECTIVE_RATINGS_SQL = """
@@ -255,3 +273,34 @@ USER_CF_RECOMMEND_SQL = _user_cf_sql(USER_NEIGHBORS_SQL)
 USER_CF_RECOMMEND_TRUNCATED_SQL = _user_cf_sql(
     _neighbors_sql(USER_SIMILARITY_TRUNCATED_SQL, "user_id")
 )
+
+_TRAIN_SQL = f"SELECT * FROM ({EFFECTIVE_RATINGS_SQL}) WHERE coalesce(((ts % 10) + 10) % 10 < 8, true)"
+
+RECOMMENDER_COMPARISON_SQL = f"""
+WITH train AS ({_TRAIN_SQL}),
+test AS (SELECT user_id, item_id FROM ({EFFECTIVE_RATINGS_SQL}) WHERE ((ts % 10) + 10) % 10 >= 8),
+users AS (SELECT DISTINCT user_id FROM test),
+items AS (SELECT item_id, count(*) AS n FROM train GROUP BY item_id),
+popular AS (
+  SELECT user_id, item_id FROM (
+    SELECT u.user_id, i.item_id, row_number() OVER (PARTITION BY u.user_id ORDER BY i.n DESC, i.item_id) AS rank
+    FROM users u, items i
+    WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = u.user_id AND t.item_id = i.item_id))
+  WHERE rank <= 10),
+given AS (
+  SELECT 'item_cf' AS method, user_id, item_id FROM ({ITEM_CF_RECOMMEND_SQL.replace(EFFECTIVE_RATINGS_SQL, _TRAIN_SQL)})
+  UNION ALL SELECT 'user_cf', user_id, item_id FROM ({USER_CF_RECOMMEND_SQL.replace(EFFECTIVE_RATINGS_SQL, _TRAIN_SQL)})
+  UNION ALL SELECT 'popular', user_id, item_id FROM popular),
+scored AS (
+  SELECT g.method, g.user_id, t.item_id IS NOT NULL AS hit
+  FROM given g SEMI JOIN users USING (user_id) LEFT JOIN test t ON t.user_id = g.user_id AND t.item_id = g.item_id),
+sums AS (
+  SELECT method, count(s.user_id) AS n_recommended, count(*) FILTER (WHERE hit) AS n_hits,
+         count(DISTINCT s.user_id) FILTER (WHERE hit) AS n_hit_users
+  FROM (VALUES ('item_cf'), ('user_cf'), ('popular')) m(method) LEFT JOIN scored s USING (method)
+  GROUP BY method),
+totals AS (SELECT (SELECT count(*) FROM users) AS n_users, (SELECT count(*) FROM test) AS n_test)
+SELECT method, n_users, n_recommended, n_hits, n_hits / nullif(n_recommended, 0) AS precision,
+       n_hits / nullif(n_test, 0) AS recall, n_hit_users / nullif(n_users, 0) AS hit_rate
+FROM sums, totals
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import tokens as tok
+from kestrel.operators.lateness import lateness_profile
+from kestrel.operators.retention import hourly_retention
 from kestrel.session import read_table, table_path
 from kestrel.sources.kafka import TERM_TOPICS, read_captured_records, subscribe, value_lines
 
@@ -51,6 +53,17 @@ def unblocked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tok.token_counts(tokens)
 
 
+def kafka_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late records arrive in each partition of the term topics, records without a value included."""
+    return lateness_profile(subscribe(read_captured_records(spark, table_path(data_dir, "messages"))))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the handles first seen in an hour, how many come back in each later hour."""
+    lines = read_table(spark, data_dir, "word_lines")
+    return hourly_retention(tok.explode_tokens(lines, tok.whitespace_tokens, keep=("received_at",)))
+
+
 # Reference SQL (DuckDB dialect) over views ``messages``, ``word_lines``,
 # ``tab_lines`` and ``blocked_tokens``; tests compare the Spark jobs with it.
 def _jvm_split_sql(value: str, delimiter_sql: str, delimiter_regex: str) -> str:
@@ -94,3 +107,29 @@ SELECT token, count(*) AS count FROM (
   FROM (SELECT regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM word_lines))
 GROUP BY token
 """
+
+KAFKA_LATENESS_PROFILE_SQL = """
+WITH r AS (
+  SELECT topic, partition, epoch_us("timestamp") AS us,
+         max(epoch_us("timestamp")) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                          RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM messages WHERE topic IN ('term-events', 'term-events-mobile')),
+l AS (SELECT topic, partition, greatest(coalesce(newest - us, 0), 0) AS late FROM r)
+SELECT topic, partition, count(*) AS n_records, count(*) FILTER (WHERE late > 0) AS n_late,
+       count(*) FILTER (WHERE late > 60000000) AS n_late_over_60s, max(late) / 1e6 AS max_lateness_seconds
+FROM l GROUP BY topic, partition
+"""
+
+VISITOR_RETENTION_SQL = r"""
+WITH t AS (
+  SELECT epoch_us(received_at) // 3600000000 AS hour,
+         unnest(CASE WHEN t = '' THEN [''] ELSE regexp_split_to_array(t, '[ \t\n\x0B\f\r]+') END) AS token
+  FROM (SELECT received_at, regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM word_lines)),
+c AS (SELECT token, min(hour) AS cohort FROM t GROUP BY token),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT make_timestamp(cohort * 3600000000) AS cohort_hour, CAST(hour - cohort AS INTEGER) AS hours_since,
+       count(DISTINCT token) AS n_active, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT token) / any_value(cohort_size) AS retention
+FROM t JOIN c USING (token) JOIN s USING (cohort)
+GROUP BY cohort, hour
+"""

@@ -135,6 +135,33 @@ def read_running_counts(spark: SparkSession, output_path: str) -> DataFrame:
     return running_counts(read_interval_counts(spark, output_path))
 
 
+def trending_terms(counts: DataFrame, n: int = 10, interval_seconds: int = 3600) -> DataFrame:
+    """Per interval (``hour_start``), the ``n`` terms whose count rose most over the interval directly before.
+
+    ``counts`` holds the count of every (interval, term).  Ties go to the
+    greater count, then to the smaller term; terms that did not rise are left out.
+    """
+    before = Window.partitionBy("token").orderBy("batch_start")
+    adjacent = F.unix_micros("batch_start") - F.unix_micros(F.lag("batch_start").over(before)) == interval_seconds * MICROS
+    previous = F.when(adjacent, F.lag("count").over(before))
+    order = Window.partitionBy("hour_start").orderBy(F.col("rise").desc(), F.col("count").desc(), "token")
+    return (
+        counts.select(F.col("batch_start").alias("hour_start"), "token", "count", F.coalesce(previous, F.lit(0)).alias("previous_count"))
+        .withColumn("rise", F.col("count") - F.col("previous_count"))
+        .where("rise > 0")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= n)
+        .select("hour_start", "rank", "token", "count", "previous_count", "rise")
+    )
+
+
+def read_trending_terms(spark: SparkSession, output_path: str, n: int = 10) -> DataFrame:
+    """Trending terms by clock hour (UTC), from a job with any interval that divides an hour."""
+    counts = read_interval_counts(spark, output_path)
+    hourly = counts.groupBy(F.window("batch_start", "1 hour").start.alias("batch_start"), "token").agg(F.sum("count").alias("count"))
+    return trending_terms(hourly, n)
+
+
 def live_state_sizes(
     counts: DataFrame,
     ttl_seconds: int = DEFAULT_TTL_SECONDS,

@@ -39,3 +39,22 @@ def test_factors_and_predictions(spark, planted):
     got = jobs.als_predict(spark, folder).collect()
     assert sorted((r.user_id, r.item_id, r.rating) for r in got) == sorted((u, i, float(x)) for u, i, x, _ in test)
     assert math.sqrt(sum((r.rating - r.prediction) ** 2 for r in got) / len(got)) < baseline / 2
+
+
+def test_recommends_unrated_items_of_the_liked_kind(spark, planted):
+    folder, rows = planted
+    rated = {}
+    for user, item, _, _ in rows:
+        rated.setdefault(user, set()).add(item)
+    got = {}
+    for r in jobs.als_recommend(spark, folder).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r["item_id"], r.score))
+    items = {r[1] for r in rows}
+    assert set(got) == set(rated)
+    for user, picks in got.items():
+        picks.sort()
+        assert [p[0] for p in picks] == list(range(1, min(10, len(items - rated[user])) + 1))
+        assert not rated[user] & {p[1] for p in picks}
+        liked = {i for i in items - rated[user] if i % 2 == user % 2}
+        top = {p[1] for p in picks[: len(liked)]}
+        assert top <= liked and [p[2] for p in picks] == sorted((p[2] for p in picks), reverse=True)

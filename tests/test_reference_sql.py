@@ -46,6 +46,9 @@ CASES = [
     ("whitespace_token_counts", tokens.whitespace_token_counts, tokens.WHITESPACE_TOKEN_COUNTS_SQL),
     ("tab_token_counts", tokens.tab_token_counts, tokens.TAB_TOKEN_COUNTS_SQL),
     ("unblocked_token_counts", tokens.unblocked_token_counts, tokens.UNBLOCKED_TOKEN_COUNTS_SQL),
+    ("recommender_comparison", recommendations.recommender_comparison, recommendations.RECOMMENDER_COMPARISON_SQL),
+    ("kafka_lateness_profile", tokens.kafka_lateness_profile, tokens.KAFKA_LATENESS_PROFILE_SQL),
+    ("visitor_retention", tokens.visitor_retention, tokens.VISITOR_RETENTION_SQL),
 ]
 
 
