@@ -1,15 +1,10 @@
-"""Find license notices in texts by MinHash bands over overlapping windows.
+"""Find license notices in texts by the shingles that they share.
 
 Texts and notices are read as words without case and punctuation, in
-shingles of five words.  A window of ``WINDOW`` shingles begins at every
-``WINDOW``-th word, so each shingle of a text lies in one, and a notice's words spread over
-consecutive windows.  Each window has a one-permutation MinHash of ``BANDS``
-bands of one row: a shingle falls into the band that its fingerprint names, and the
-smallest fingerprint wins it.  A notice is retrieved when one of its shingles
-wins a band.  With many more bands than shingles, a shingle loses with a chance of
-2 in 10^5 at most, so a window that holds any part of a notice retrieves it.
-The words around such a window are then searched
-for the notice's shingles, and at least 75 % of them must be there.
+shingles of five words.  Every shingle of a text is looked up among those of
+the notices.  A notice is there when a stretch of the text that is a few times
+as long as the notice holds at least 75 % of its shingles.  Notices that share
+wording compete for each shingle of the text, and one that wins none is dropped.
 """
 
 from __future__ import annotations
@@ -18,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WINDOW = 4
-BANDS = 1 << 16
 SHINGLE_WORDS = 5
 LEAST_SHARE = 0.75
+#: A notice's shingles count together when they lie within so many words, or within twice its length.
+LEAST_STRETCH = 64
 
 #: Notices by SPDX identifier.
 NOTICES = (
@@ -58,53 +54,55 @@ def notices(spark: SparkSession, texts: tuple[tuple[str, str], ...] = NOTICES) -
     return spark.createDataFrame(list(texts), "license string, notice string")
 
 
+def _matches(docs: DataFrame, templates: DataFrame, least_share: float) -> DataFrame:
+    """``doc_id, license, share, _at``: every place where a shingle belongs to the notice that fits best there."""
+    spark = docs.sparkSession
+    known = templates.select("license", F.filter(words("notice"), lambda w: w != "").alias("_words"))
+    known = known.where(F.size("_words") >= SHINGLE_WORDS)
+    known = known.select("license", F.size("_words").alias("_length"), _shingles("_words").alias("_wanted")).distinct().collect()
+    rows = [(i, r["license"], max(LEAST_STRETCH, 2 * r["_length"]), r["_wanted"]) for i, r in enumerate(known)]
+    table = spark.createDataFrame(rows, "_notice int, license string, _stretch int, _wanted array<bigint>")
+    table = table.select("_notice", "license", "_stretch", F.size("_wanted").alias("_total"), F.explode("_wanted").alias("_key"))
+    every = sorted({h for r in known for h in r["_wanted"]})
+
+    # Shingles are looked up inside the text's row; only those of a notice become rows.
+    split = docs.select("doc_id", F.xxhash64("text").alias("_text"), words("text").alias("_words"))
+    places = F.filter(F.sequence(F.lit(0), F.size("_words") - 1), lambda i: _shingle("_words", i).isin(every))
+    # The outer form keeps the optimizer from looking them up a second time in a filter below the split.
+    hits = split.select("doc_id", "_text", "_words", F.explode_outer(places).alias("_at")).where("_at is not null")
+    hits = hits.select("doc_id", "_text", "_at", _shingle("_words", F.col("_at")).alias("_key")).join(F.broadcast(table), "_key")
+
+    # Each part of the text is twice a stretch long and begins a stretch after the one before, so every stretch lies in one.
+    part = F.floor(F.col("_at") / F.col("_stretch"))
+    together = (
+        hits.withColumn("_part", F.explode(F.array(part - 1, part)))
+        .groupBy("doc_id", "_text", "_notice", "license", "_total", "_part")
+        .agg(F.size(F.collect_set("_key")).alias("_n"), F.collect_set("_at").alias("_places"))
+        .withColumn("share", F.col("_n") / F.col("_total"))
+        .where(F.col("share") >= least_share)
+    )
+    fit = F.struct("_n", "share")
+    return (
+        together.select("doc_id", "_text", "license", "share", fit.alias("_fit"), F.explode("_places").alias("_at"))
+        .withColumn("_best", F.max("_fit").over(Window.partitionBy("doc_id", "_text", "_at")))
+        .where("_fit = _best")
+        .select("doc_id", "license", "share", "_at")
+    )
+
+
 def license_notices(docs: DataFrame, templates: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """The licenses that each document names.
 
     Returns a row for each document and license: ``doc_id, license, share``
     (the largest share of a notice's shingles found together), ``first_word`` (where the first
-    window with it begins) and ``n_windows``.  ``templates`` holds ``license, notice`` and is small: it
+    window of ``WINDOW`` words with it begins) and ``n_windows``.  ``templates`` holds ``license, notice`` and is small: it
     is read by the driver and sent to all tasks.  Notices of fewer than five words
-    are never found.  Where several notices fit the same place, the best counts.  NULL and empty texts and notices name nothing; rows that share a ``doc_id`` are one document.
+    are never found.  Where several notices match the same shingles of a text, the one
+    that matches most counts.  NULL and empty texts and notices name nothing; rows that share a ``doc_id`` are one document.
     """
-    spark = docs.sparkSession
-    known = templates.select("license", F.filter(words("notice"), lambda w: w != "").alias("_words"))
-    known = known.where(F.size("_words") >= SHINGLE_WORDS)
-    known = known.select("license", F.size("_words").alias("_length"), _shingles("_words").alias("_wanted")).distinct().collect()
-    if not known:
-        return spark.createDataFrame([], "doc_id bigint, license string, share double, first_word int, n_windows bigint")
-    reach = max(r["_length"] for r in known)
-    table = spark.createDataFrame(known, "license string, _length int, _wanted array<bigint>")
-    every = sorted({h for r in known for h in r["_wanted"]})
-
-    split = docs.select("doc_id", words("text").alias("_words"))
-
-    def retrieves(at: Column) -> Column:
-        shingles = [_shingle("_words", at + k) for k in range(WINDOW)]
-        hit = F.lit(False)
-        for own in shingles:  # the cheap test for a notice's shingle comes first, so few windows compare their bands
-            beaten = F.lit(False)
-            for other in shingles:
-                beaten = beaten | ((other < own) & (F.pmod(other, F.lit(BANDS)) == F.pmod(own, F.lit(BANDS))))
-            hit = hit | (own.isin(every) & ~beaten)
-        return hit
-
-    # Windows are judged inside the text's row; only those that retrieve a notice become rows.
-    windows = F.filter(F.sequence(F.lit(0), F.size("_words") - 1, F.lit(WINDOW)), retrieves)
-    # The outer form keeps the optimizer from testing the windows a second time in a filter below the split.
-    hits = split.select("doc_id", "_words", F.explode_outer(windows).alias("_at")).where("_at is not null")
-    before = F.greatest(F.col("_at") - reach, F.lit(0))
-    near = hits.select("doc_id", "_at", F.slice("_words", before + 1, F.lit(2 * reach + WINDOW + SHINGLE_WORDS)).alias("_near"))
-    near = near.select("doc_id", "_at", _shingles("_near").alias("_found"), F.array(*[F.lit(h) for h in every]).alias("_every"))
-    near = near.select("doc_id", "_at", F.array_intersect("_found", "_every").alias("_found"))
-    share = F.size(F.array_intersect("_wanted", "_found")) / F.size("_wanted")
+    window = F.floor(F.col("_at") / WINDOW)
     return (
-        near.withColumn("_shingle", F.explode("_found"))
-        .join(F.broadcast(table.withColumn("_key", F.explode("_wanted"))), F.col("_shingle") == F.col("_key"))
-        .withColumn("share", share)
-        .where(F.col("share") >= least_share)
-        .withColumn("_best", F.max("share").over(Window.partitionBy("doc_id", "_at")))
-        .where("share = _best")  # of notices that differ in a word, the one that fits better
+        _matches(docs, templates, least_share)
         .groupBy("doc_id", "license")
-        .agg(F.max("share").alias("share"), F.min("_at").alias("first_word"), F.count_distinct("_at").alias("n_windows"))
+        .agg(F.max("share").alias("share"), (F.min(window) * WINDOW).cast("int").alias("first_word"), F.count_distinct(window).alias("n_windows"))
     )

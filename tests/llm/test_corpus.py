@@ -204,6 +204,24 @@ def test_notices_are_found_with_small_changes(spark, docs):
     assert licenses.license_notices(docs, licenses.notices(spark)).count() == 0
 
 
+def named(spark, texts):
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licenses.notices(spark))
+    licensed = defaultdict(set)
+    for r in found.collect():
+        licensed[r.doc_id].add(r.license)
+    return [licensed[i] for i in range(len(texts))]
+
+
+def test_notices_compete_only_for_the_same_words(spark):
+    assert named(
+        spark,
+        [
+            "Licensed under the Apache License, Version 2. Documentation: Licensed under CC BY 4.0",
+            "This work is licensed under the GNU General Public License, version 3.",
+        ],
+    ) == [{"Apache-2.0", "CC-BY-4.0"}, {"GPL-3.0"}]
+
+
 def test_forest_tells_credentials_from_numbers(spark, empty):
     # Made-up keys and numbers.
     rng = np.random.default_rng(9)
