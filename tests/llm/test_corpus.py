@@ -222,6 +222,25 @@ def test_notices_compete_only_for_the_same_words(spark):
     ) == [{"Apache-2.0", "CC-BY-4.0"}, {"GPL-3.0"}]
 
 
+def test_headers_tags_and_whole_texts_name_their_license(spark):
+    header = "it under the terms of the GNU %sGeneral Public License as published by\n# the Free Software Foundation, either version 3 of the License, or"
+    whole = dict(licenses._whole_texts())
+    texts = {
+        header % "": {"GPL-3.0"},
+        header % "Lesser ": {"LGPL-3.0"},
+        header % "Affero ": {"AGPL-3.0"},
+        "This is licensed under the GNU General Public License.": {"GPL"},
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR apache-2.0 */": {"GPL-2.0", "Apache-2.0"},
+        "An SPDX-License-Identifier tag names a license.": set(),
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "are made available under the terms of the Eclipse Public License 2.0 which": {"EPL-2.0"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": {"ISC"},
+        "Dedicated under CC0 1.0": {"CC0-1.0"},
+    } | {text: {name} for name, text in whole.items()}
+    assert dict(zip(texts, named(spark, texts))) == texts
+
+
 def test_forest_tells_credentials_from_numbers(spark, empty):
     # Made-up keys and numbers.
     rng = np.random.default_rng(9)
