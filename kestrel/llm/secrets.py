@@ -1,7 +1,8 @@
 """Find credentials in texts, with a random forest that removes false positives.
 
 Candidates are runs of at least ``LEAST_CHARS`` letters, digits and
-``+/_-`` that mix digits or cases.  The forest judges a candidate by its length, how
+``+/_-`` that mix digits or cases, and all values assigned to a password, secret,
+token or key, whatever they look like.  The forest judges a candidate by its length, how
 its characters follow one another, how much of it dictionary words
 cover, whether it is part of a path or address, and the words beside it.  It
 learns from labelled findings.
@@ -29,6 +30,11 @@ LEAST_CHARS = 12
 MAX_TRAINING_ROWS = 20_000
 _RUN = re.compile(r"[A-Za-z0-9+/_\-]{%d,}" % LEAST_CHARS)
 _MIXED = re.compile(r"[0-9]|[a-z][A-Z]|[A-Z][a-z]+[A-Z]")
+_NAMES = ("passw", "passphrase", "pwd", "secret", "token", "key")
+_ASSIGNED = re.compile(
+    r"""(?:(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|auth)key|(?<![a-z])key)|(?<=[a-z])Key)[\w\-]{0,40}["']?\]?[ \t]{0,9}(?::=|=>|==?|:)[ \t]{0,9}"""
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)+)"|'(?P<single>(?:[^'\\\n]|\\.)+)'|(?P<bare>(?:(?!&\w+=)[^\s"'])+))"""
+)
 _CREDENTIAL = re.compile(r"(?i)passw|pwd|secret|token|api.?key|auth|credential|bearer|private")
 _BENIGN = re.compile(r"(?i)\b(?:sha\d*|md5|commit|checksum|hash|uuid|version|isbn|phone|card|order)\b")
 FEATURES = {
@@ -54,6 +60,25 @@ FINDING = T.StructType(
 )
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Where each candidate of ``text`` begins and ends; runs inside an assigned value count as part of it."""
+    lower = text.lower()
+    assigned = []
+    if any(name in lower for name in _NAMES):
+        for m in _ASSIGNED.finditer(text):
+            start, end = m.span(m.lastgroup)
+            if m.lastgroup == "bare":
+                end = start + len(m["bare"].rstrip(".,;)]}")) or end
+            assigned.append((start, end))
+    found, k = list(assigned), 0
+    for m in _RUN.finditer(text):
+        while k < len(assigned) and assigned[k][1] <= m.start():
+            k += 1
+        if _MIXED.search(m[0]) and not (k < len(assigned) and assigned[k][0] < m.end()):
+            found.append(m.span())
+    return sorted(found)
+
+
 @lru_cache(maxsize=2)
 def _dictionary(path: str) -> frozenset[str]:
     """Words of 4 to 12 letters from a tokenizer file's vocabulary."""
@@ -103,10 +128,9 @@ def candidates(docs: DataFrame, dictionary: str) -> DataFrame:
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                for m in _RUN.finditer(text or ""):
-                    if _MIXED.search(m[0]):
-                        before = text[max(0, m.start() - 40) : m.start()]
-                        rows.append((i, m.start(), m[0], before, *describe(m[0], before, text[m.end() : m.end() + 1], known)))
+                for start, end in spans(text or ""):
+                    value, before = text[start:end], text[max(0, start - 40) : start]
+                    rows.append((i, start, value, before, *describe(value, before, text[end : end + 1], known)))
             at, *columns = zip(*rows) if rows else [()] * (len(FINDING) + 1)
             arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.string(), pa.string(), *[pa.float64()] * len(FEATURES)])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at, pa.int64())), *arrays], names=schema.names)
@@ -118,12 +142,19 @@ def format_labels() -> Column:
     """A label for findings whose format alone settles it, else NULL.
 
     1 for keys with a provider's fixed prefix and for values assigned to a password
-    or token; 0 for card, phone and other plain numbers, and for words with capitals inside.
+    or token; 0 for placeholders, for card, phone and other plain numbers, and for words with capitals inside.
+    Bare words after a colon or equals sign may be prose or code, and are left open.
     """
     value, before = F.col("value"), F.col("before")
+    assigned = before.rlike("(?i)(passw(or)?d|passphrase|pwd|secret|token|key)[\\w-]*[\"']?\\]?\\s*(:=|=>|==?|:)\\s*[\"']?$")
+    bare_word = value.rlike("^[\\p{L}_.()\\[\\]-]+$") & ~before.rlike("[\"']$")
+    placeholder = value.rlike("(?i)^([*x.]+|none|null|true|false|str|string|changeme|<.*>|\\$?\\{.*\\}|\\$\\w+|your[_-].*)$")
     return (
         F.when(value.rlike("^(AKIA|ASIA)[0-9A-Z]{16}$|^(ghp|gho|ghs)_[A-Za-z0-9]{36}$|^xox[abp]-"), 1)
+        .when(assigned & placeholder, 0)
+        .when(assigned & bare_word, None)
         .when(before.rlike("(?i)(passw(or)?d|pwd|secret|token|api[_-]?key)[\"']?\\s*[=:]\\s*[\"']?$"), 1)
+        .when(assigned, None)
         .when(value.rlike("^[0-9/_+-]+$|^[A-Za-z/_+-]+$"), 0)
     )
 
@@ -141,14 +172,17 @@ def fit(findings: DataFrame, max_rows: int = MAX_TRAINING_ROWS, trees: int = 40,
 
 
 def judged(findings: DataFrame, model: RandomForestClassificationModel, threshold: float = 0.5) -> DataFrame:
-    """``doc_id, start, n_chars, masked, score, is_secret`` of every finding; the value itself is left out."""
+    """``doc_id, start, n_chars, masked, score, is_secret`` of every finding.
+
+    The value itself is left out; ``masked`` shows a third of it and four characters at most.
+    """
     chance = vector_to_array("probability")
     score = F.get(chance, F.lit(1)) if model.numClasses > 1 else F.lit(0.0)
     return model.transform(_vectors(findings)).select(
         "doc_id",
         "start",
         F.col("n_chars").cast("int").alias("n_chars"),
-        F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
+        F.concat(F.substring("value", F.lit(1), F.least(F.lit(4), F.floor(F.col("n_chars") / 3)).cast("int")), F.lit("...")).alias("masked"),
         score.alias("score"),
         (score >= threshold).alias("is_secret"),
     )

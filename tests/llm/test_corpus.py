@@ -253,6 +253,19 @@ def test_forest_tells_credentials_from_numbers(spark, empty):
     assert secrets.candidates(empty, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_every_assigned_value_is_a_candidate():
+    # Made-up passwords and keys.
+    texts = {
+        'password = "hunter2!"': ["hunter2!"],
+        "db_password: P@ssw0rd!2024, user: me": ["P@ssw0rd!2024"],
+        "{'secret': 'correcthorsebattery'}": ["correcthorsebattery"],
+        "apiKey=a&user=b": ["a"],
+        "API_KEY_2 = 'x y' and Abcdef123456": ["x y", "Abcdef123456"],
+        "the monkey: banana": [],
+    }
+    assert {text: [text[a:b] for a, b in secrets.spans(text)] for text in texts} == texts
+
+
 def test_toxicity_ignores_which_group_a_text_names(spark, empty):
     # Made-up sentences; "blorf" stands for an insult.
     rng = np.random.default_rng(2)
