@@ -24,13 +24,14 @@ def tokenizer_path(name: str) -> str:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every secret-like string of ``documents`` with the forest's score that it is a credential.
 
-    The forest learns from the findings whose format settles their label.
+    The forest learns from the findings whose format settles their label, and from made-up examples.
     """
     share_package(spark)
-    found = written(secrets.candidates(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json")), "secret-candidates")
-    labelled = found.withColumn("label", secrets.format_labels()).where("label is not null")
-    if labelled.limit(1).count() == 0:
-        return found.select("doc_id", "start", F.col("n_chars").cast("int").alias("n_chars"), F.lit("").alias("masked"), F.lit(0.0).alias("score"), F.lit(False).alias("is_secret"))
+    dictionary = tokenizer_path("word_bpe_49k.json")
+    found = written(secrets.candidates(read_table(spark, data_dir, "documents"), dictionary), "secret-candidates")
+    examples = spark.createDataFrame(list(enumerate(secrets.examples())), "doc_id long, text string")
+    examples = secrets.candidates(examples, dictionary).withColumn("doc_id", F.col("doc_id").cast(found.schema["doc_id"].dataType))
+    labelled = found.unionByName(examples).withColumn("label", secrets.format_labels()).where("label is not null")
     return secrets.judged(found, secrets.fit(labelled))
 
 

@@ -5,14 +5,16 @@ Candidates are runs of at least ``LEAST_CHARS`` letters, digits and
 token or key, whatever they look like.  The forest judges a candidate by its length, how
 its characters follow one another, how much of it dictionary words
 cover, whether it is part of a path or address, and the words beside it.  It
-learns from labelled findings.
+learns from labelled findings, and from made-up ones of the kinds that a corpus may lack.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import random
 import re
+import string
 from collections import Counter
 from functools import lru_cache
 from typing import Iterator
@@ -36,7 +38,8 @@ _ASSIGNED = re.compile(
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)+)"|'(?P<single>(?:[^'\\\n]|\\.)+)'|(?P<bare>(?:(?!&\w+=)[^\s"'])+))"""
 )
 _CREDENTIAL = re.compile(r"(?i)passw|pwd|secret|token|api.?key|auth|credential|bearer|private")
-_BENIGN = re.compile(r"(?i)\b(?:sha\d*|md5|commit|checksum|hash|uuid|version|isbn|phone|card|order)\b")
+_BENIGN = re.compile(r"(?i)\b(?:sha\d*|md5|commit|checksum|hash|uuid|guid|digest|revision|etag|integrity|version|isbn|phone|card|order)\b")
+_DIGEST_WORDS = r"\b(commit|sha-?\d*|md5|checksum|hash|digest|revision|etag)"
 FEATURES = {
     "n_chars": "length",
     "entropy": "bits for each character",
@@ -142,7 +145,7 @@ def format_labels() -> Column:
     """A label for findings whose format alone settles it, else NULL.
 
     1 for keys with a provider's fixed prefix and for values assigned to a password
-    or token; 0 for placeholders, for card, phone and other plain numbers, and for words with capitals inside.
+    or token; 0 for placeholders, for UUIDs and for hashes after a word such as commit or checksum, for card, phone and other plain numbers, and for words with capitals inside.
     Bare words after a colon or equals sign may be prose or code, and are left open.
     """
     value, before = F.col("value"), F.col("before")
@@ -155,10 +158,40 @@ def format_labels() -> Column:
         .when(assigned & bare_word, None)
         .when(before.rlike("(?i)(passw(or)?d|pwd|secret|token|api[_-]?key)[\"']?\\s*[=:]\\s*[\"']?$"), 1)
         .when(assigned, None)
+        .when(value.rlike("(?i)^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$"), 0)
+        .when(value.rlike("(?i)^(sha\\d+-)?[0-9a-f]{12,128}$") & before.rlike(f"(?i){_DIGEST_WORDS}\\W[^\\n]{{0,16}}$"), 0)
         .when(value.rlike("^[0-9/_+-]+$|^[A-Za-z/_+-]+$"), 0)
     )
 
 
+def examples(n: int = 100, seed: int = 5) -> list[str]:
+    """Made-up lines with ``n`` findings of each kind, so that a forest also knows kinds that a corpus lacks."""
+    rng = random.Random(seed)
+
+    def drawn(alphabet: str, least: int, most: int) -> str:
+        return "".join(rng.choices(alphabet, k=rng.randint(least, most)))
+
+    hexadecimal, letters = "0123456789abcdef", string.ascii_letters + string.digits
+    lines = []
+    for _ in range(n):
+        name = rng.choice(["password", "passwd", "db_password", "secret", "client_secret", "token", "auth_token", "api_key"])
+        sign, quote = rng.choice([" = ", "=", ": "]), rng.choice("\"'")
+        for value in (
+            drawn(hexadecimal, 32, 64),
+            drawn(letters, 16, 48),
+            drawn(letters + "!@#$%&*", 6, 16),
+            drawn(string.ascii_lowercase, 6, 20),
+        ):
+            lines.append(f"{name}{sign}{quote}{value}{quote}")
+        digest = drawn(hexadecimal, 1, 1) + drawn(hexadecimal, *rng.choice([(31, 31), (39, 39), (63, 63)]))
+        lines.append(rng.choice(["commit ", "fixed in commit ", "sha256: ", "sha256:", "md5 = ", "checksum: ", 'hash = "', "revision "]) + digest)
+        uuid = "-".join(drawn(hexadecimal, k, k) for k in (8, 4, 4, 4, 12))
+        lines.append(rng.choice(["id: ", "uuid ", 'request_id = "', "see ", "/items/"]) + uuid)
+        lines.append(rng.choice(["card number ", "order ", "phone: ", "isbn "]) + drawn(string.digits, 12, 18))
+        lines.append(name + sign + rng.choice(["None", "null", "str", "changeme", "<password>", "${PASSWORD}", "********"]))
+    return lines
+
+
 def _vectors(findings: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(findings)
 

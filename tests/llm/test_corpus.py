@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kestrel.llm import exact_dedup, licenses, mixing, near_dedup, packing, secrets, token_counts, token_files, top_vectors, toxicity
+from kestrel.llm import exact_dedup, licenses, mixing, near_dedup, packing, queries, secrets, token_counts, token_files, top_vectors, toxicity
 from kestrel.llm.components import components
 from kestrel.llm.encoding import TextEncoder
 
@@ -266,6 +266,28 @@ def test_every_assigned_value_is_a_candidate():
     assert {text: [text[a:b] for a, b in secrets.spans(text)] for text in texts} == texts
 
 
+def test_forest_tells_held_out_credentials_from_hashes(spark, tmp_path):
+    # Made-up passwords and hashes; the table itself holds no kind but tokens and numbers to learn from.
+    rng = np.random.default_rng(11)
+
+    def digits(n):
+        return "".join(rng.choice(list("0123456789abcdef"), n))
+
+    texts = [f'my token = "{digits(32)}"' for _ in range(60)] + [f"card number {n}" for n in rng.integers(10**15, 10**16, 60)]
+    secret = ['password = "hunter2!"', 'db_password = "P@ssw0rd!2024"', "secret: 'correcthorsebattery'", f'api_key = "{digits(40)}"']
+    benign = [f"reverts commit {digits(40)} of May", f"sha256: {digits(64)}", f"The checksum is {digits(32)}.", f"request {digits(8)}-ab12-4cd3-9ef4-{digits(12)} failed"]
+    texts += secret * 5 + benign * 5
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = secrets.candidates(spark.createDataFrame(list(enumerate(secrets.examples(seed=6))), "doc_id long, text string"), tokenizer("word_bpe_49k.json"))
+    labels = found.withColumn("label", secrets.format_labels()).where("label is not null").cache()
+    fitted = secrets.fit(labels.where("doc_id < 400"))  # every eight lines hold each kind once
+    held_out = labels.where("doc_id >= 400").select("doc_id", "start", "label").join(secrets.judged(labels, fitted), ["doc_id", "start"]).collect()
+    wrong = [(r.doc_id % 8, r.label, r.masked, round(r.score, 2)) for r in held_out if r.is_secret != bool(r.label)]
+    assert len(held_out) > 300 and len(wrong) < 0.03 * len(held_out), wrong
+    judged = {r.doc_id: r.is_secret for r in queries.secret_findings(spark, str(tmp_path)).collect()}
+    assert judged == {i: i < 60 or 120 <= i < 140 for i in range(160)}
+
+
 def test_toxicity_ignores_which_group_a_text_names(spark, empty):
     # Made-up sentences; "blorf" stands for an insult.
     rng = np.random.default_rng(2)
