@@ -1,7 +1,7 @@
 """Mix the sources of a corpus to target weights by a low-discrepancy schedule.
 
 Each source's documents are shuffled, laid end to end and cut into blocks of
-equally many words.  The mix is a sequence of slots; golden-ratio points,
+equally many words, which are smaller for a source with a small target.  The mix is a sequence of slots; golden-ratio points,
 mapped through the cumulative targets, say which source fills each slot, so
 every stretch of the mix holds the sources in proportion.  A source's slots
 are ranked and take its blocks in turn, from the first again after the last.
@@ -21,6 +21,8 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 128
+#: The schedule can miss a source's share by a slot or two, so each source has at least so many.
+LEAST_SLOTS = 32
 #: Documents and slots that one task orders or ranks at a time.
 DOCS_PER_SHARE = 4096
 SLOTS_PER_SHARE = 1 << 15
@@ -62,15 +64,25 @@ def source_targets(
     )
 
 
+def _block_size(block_words: int) -> Column:
+    """The words in a block of a source with ``target``, ``block_words`` at most."""
+    return F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.col("target") / LEAST_SLOTS))).cast("bigint")
+
+
 def block_takes(targets: DataFrame, block_words: int = BLOCK_WORDS, most: int = MOST_REPEATS) -> DataFrame:
     """The schedule's use of each block: ``source, block, takes, first_slot``."""
     spark = targets.sparkSession
     names = Window.orderBy(F.col("source").asc_nulls_last())
-    slots = F.col("target") / F.lit(float(block_words))
-    ends = targets.where("target > 0").withColumn("_slots", slots).withColumn("_hi", F.sum("_slots").over(names))
+    size = _block_size(block_words)
+    # Where even blocks of one word are too few, several slots together take one.
+    per_take = F.greatest(F.lit(1), F.ceil(LEAST_SLOTS * size / F.col("target")))
+    targets = targets.where("target > 0")
+    slots = F.col("target") / size * per_take
+    ends = targets.withColumn("_slots", slots).withColumn("_hi", F.sum("_slots").over(names))
     shares = ends.select(
         "source",
-        F.ceil(F.col("source_size") / block_words).alias("_blocks"),
+        F.ceil(F.col("source_size") / size).alias("_blocks"),
+        per_take.alias("_per_take"),
         ((F.col("_hi") - F.col("_slots")) / F.sum("_slots").over(Window.partitionBy())).alias("_lo"),
         F.lead((F.col("_hi")) / F.sum("_slots").over(Window.partitionBy()), 0).over(names).alias("_hi"),
     )
@@ -84,7 +96,7 @@ def block_takes(targets: DataFrame, block_words: int = BLOCK_WORDS, most: int =
         F.lit(1.0),
     )
     points = slot.withColumn("_point", point).withColumn("_cell", F.floor(F.col("_point") * _CELLS))
-    filled = points.join(shares, "_cell").where("_point >= _lo and _point < _hi").select("slot", "_share", "source", "_blocks")
+    filled = points.join(shares, "_cell").where("_point >= _lo and _point < _hi").select("slot", "_share", "source", "_blocks", "_per_take")
     before = filled.groupBy("source", "_share").agg(F.count(F.lit(1)).alias("_n"))
     before = before.withColumn("_before", F.sum("_n").over(Window.partitionBy("source").orderBy("_share")) - F.col("_n")).drop("_n")
     in_share = F.row_number().over(Window.partitionBy("source", "_share").orderBy("slot")) - 1
@@ -92,7 +104,8 @@ def block_takes(targets: DataFrame, block_words: int = BLOCK_WORDS, most: int =
         before.select(F.col("source").alias("_source"), F.col("_share").alias("_of"), "_before"),
         F.col("source").eqNullSafe(F.col("_source")) & (F.col("_share") == F.col("_of")),
     )
-    rank = F.col("_rank") + F.col("_before")
+    ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before")).where(F.col("_rank") % F.col("_per_take") == F.floor(F.col("_per_take") / 2))
+    rank = F.floor(F.col("_rank") / F.col("_per_take"))
     # The schedule can give a full source a slot or two beyond its last permitted repeat.
     return (
         ranked.where(rank < F.col("_blocks") * most)
@@ -147,9 +160,10 @@ def taken_words(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     sized = sized_documents(docs)
     targets = written(source_targets(sized), "source-targets")
     placed = shuffled_places(sized, targets)
-    first, last = F.floor(F.col("place") / block_words), F.floor((F.col("place") + F.greatest("size", F.lit(1)) - 1) / block_words)
+    words = _block_size(block_words)
+    first, last = F.floor(F.col("place") / words), F.floor((F.col("place") + F.greatest("size", F.lit(1)) - 1) / words)
     parts = placed.withColumn("block", F.explode(F.sequence(first, last)))
-    held = F.least(F.col("place") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest("place", F.col("block") * block_words)
+    held = F.least(F.col("place") + F.col("size"), (F.col("block") + 1) * words) - F.greatest("place", F.col("block") * words)
     return (
         _joined(parts, block_takes(targets, block_words))
         .groupBy("source", "doc_id", "place", "size", "source_size", "target")
@@ -170,8 +184,9 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """
     sized = sized_documents(docs)
     targets = written(source_targets(sized), "source-targets")
-    blocks = F.ceil(F.col("source_size") / block_words)
-    first = F.greatest(F.lit(0), F.least(F.floor(F.col("place") / block_words), blocks - 1))
+    words = _block_size(block_words)
+    blocks = F.ceil(F.col("source_size") / words)
+    first = F.greatest(F.lit(0), F.least(F.floor(F.col("place") / words), blocks - 1))
     placed = shuffled_places(sized, targets).withColumn("block", first)
     times = F.when(F.col("source_size") > 0, F.coalesce("takes", F.lit(0))).otherwise(1)
     copies = _joined(placed, block_takes(targets, block_words)).groupBy(F.col("doc_id").alias("_id")).agg(F.max(times).cast("int").alias("_copies"))

@@ -176,6 +176,16 @@ def test_mixture_keeps_targets_and_limits(docs, empty):
     assert mixing.taken_words(empty).count() == 0
 
 
+def test_tiny_sources_come_near_their_targets(spark):
+    sizes = [1, 2, 5, 20, 42, 64, 100, 300] * 5
+    rows = [(i, "w " * n, None, f"s{i:02}", None, "kept") for i, n in enumerate(sizes)]
+    for texts in (rows, rows[:3], [*rows, (99, "w " * 30_000, None, "web", None, "kept")]):
+        docs = spark.createDataFrame(texts, SCHEMA)
+        for r in mixing.taken_words(docs).collect():
+            assert abs(r.taken - r.target) <= max(1, 0.1 * r.target), r
+        assert {r.doc_id for r in mixing.mix_documents(docs).collect()} == {r[0] for r in texts}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(300)]
