@@ -185,7 +185,7 @@ def item_mean_comparison(split_ratings: DataFrame, rating_col: str = "rating") -
     def squares(constant: Column) -> Column:
         return F.col("_n") * (F.col("_var") + _sq(F.col("_avg") - constant))
 
-    totals = per_item.join(F.broadcast(mean), F.lit(True)).agg(  # one row
+    totals = per_item.withColumn("mean_rating", mean.scalar()).agg(
         F.sum(F.when(hit, squares(F.col("_ts") / F.col("_tn")))).alias("_sse"),
         F.sum(squares(F.col("mean_rating"))).alias("_sse_all"),
         F.sum(F.when(hit, squares(F.col("mean_rating")))).alias("_sse_hit"),
