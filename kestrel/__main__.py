@@ -54,6 +54,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, helptext in (
         ("term-counts", "Kafka term counts per interval, for running totals and expiring runs"),
         ("term-totals", "one running count per Kafka term, kept in state"),
+        ("running-terms", "each Kafka term's running count after every interval, kept in state"),
+        ("expiring-terms", "Kafka term counts that are reported and forgotten after 60 idle seconds"),
     ):
         j = jobs.add_parser(name, help=helptext)
         j.add_argument("--brokers", required=True)
@@ -61,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
         j.add_argument("--output", required=True)
         j.add_argument("--checkpoint", required=True)
         j.add_argument("--max-records", type=int, default=5_000_000, help="records of a micro-batch at most")
+
+    j = jobs.add_parser("merge-batches", help="merge the small files that a streaming job has written")
+    j.add_argument("--output", required=True, help="the job's output folder")
     return p
 
 
@@ -68,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"kestrel-{args.job}").getOrCreate()
     from kestrel.plans import durations, model_selection, recommendations
-    from kestrel.streaming import blocklist, terms, visitors
+    from kestrel.streaming import blocklist, live_terms, sinks, terms, visitors
 
     if args.job == "item-cf":
         recommendations.run_item_cf(spark, args.source, args.k, args.n, args.output)
@@ -79,6 +84,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.output)
     elif args.job == "trailing-sum":
         durations.run_trailing_rows_sum(spark, args.text, args.rejects).write.mode("overwrite").parquet(args.output)
+    elif args.job == "merge-batches":
+        sinks.merge_batches(spark, args.output)
     else:
         if args.job == "blocklist-counts":
             stream = spark.readStream.schema(blocklist.LINE_SCHEMA).option("maxFilesPerTrigger", args.max_files).parquet(args.lines)
@@ -97,7 +104,12 @@ def main(argv: list[str] | None = None) -> None:
             from kestrel.sources.kafka import stream_kafka
 
             records = stream_kafka(spark, args.brokers, args.topics, max_offsets_per_trigger=args.max_records)
-            start = terms.start_interval_counts if args.job == "term-counts" else terms.start_term_totals
+            start = {
+                "term-counts": terms.start_interval_counts,
+                "term-totals": terms.start_term_totals,
+                "running-terms": live_terms.start_running_counts,
+                "expiring-terms": live_terms.start_expiring_counts,
+            }[args.job]
             query = start(records, args.output, args.checkpoint, topics=args.topics)
         query.awaitTermination()
 

@@ -3,10 +3,17 @@
 Each micro-batch is written to ``<path>/batch_id=<id>`` with overwrite, so a
 batch replayed after a failure replaces its own rows and never adds to
 them.  Readers see the batch id as a column and resolve updates from it.
+
+A job that writes a batch every ten seconds leaves thousands of small folders
+a day.  ``merge_batches`` copies finished batches into one folder of well-sized
+files, which readers then use instead.  It neither changes nor deletes what
+was there, so readers and the running job notice nothing.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +54,59 @@ def start(
     return writer.start()
 
 
+def _found(spark: SparkSession, pattern: str, name: str) -> list[tuple[str, ...]]:
+    """The groups of ``name``, matched with the ends of all paths of a glob ``pattern``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    matches = (re.search(f"/{name}$", status.getPath().toString()) for status in found)
+    return [match.groups() for match in matches if match]
+
+
+def _merged(spark: SparkSession, path: str) -> tuple[list[str], int]:
+    """The folders of merged batches to read, and the newest batch in them (-1 without any)."""
+    ranges = _found(spark, f"{path}/_merged/*/_SUCCESS", r"((\d+)-(\d+)-\w+)/_SUCCESS")
+    folders, upto = [], -1
+    for folder, first, last in sorted(ranges, key=lambda r: (int(r[1]), -int(r[2]), r[0])):
+        if int(first) > upto:  # else a merge that ran at the same time
+            folders.append(f"{path}/_merged/{folder}")
+            upto = int(last)
+    return folders, upto
+
+
+def batch_folders(spark: SparkSession, path: str, merged: bool = False) -> dict[int, str]:
+    """Folders of single batches by id: those that readers need, or those that were ``merged``.
+
+    A merged batch's own folder can be deleted once every reader that
+    began before the merge has ended.
+    """
+    path = path.rstrip("/")
+    upto = _merged(spark, path)[1]
+    ids = sorted(int(i) for i, in _found(spark, f"{path}/batch_id=*", r"batch_id=(\d+)"))
+    return {i: f"{path}/batch_id={i}" for i in ids if (i <= upto) == merged}
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch outputs with their ``batch_id`` column."""
+    """All micro-batch outputs with their ``batch_id`` column; no rows before the first batch."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(path)
+    path = path.rstrip("/")
+    merged, single = _merged(spark, path)[0], list(batch_folders(spark, path).values())
+    rows = spark.read.schema(full).option("basePath", path).parquet(*single) if single else spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(*merged).unionByName(rows) if merged else rows
+
+
+def merge_batches(spark: SparkSession, path: str) -> int:
+    """Copy the finished batches that no merge has covered yet into one folder; returns how many.
+
+    The newest batch is left out, as the job replaces it if it fails before
+    its commit.  A merge that breaks off leaves nothing that readers see.
+    """
+    path = path.rstrip("/")
+    finished = list(batch_folders(spark, path).items())[:-1]
+    if finished:
+        rows = spark.read.option("basePath", path).parquet(*(folder for _, folder in finished))
+        first = _merged(spark, path)[1] + 1
+        rows.hint("rebalance").write.parquet(f"{path}/_merged/{first}-{finished[-1][0]}-{uuid.uuid4().hex}")
+    return len(finished)
 
 
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:

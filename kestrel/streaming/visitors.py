@@ -7,10 +7,11 @@ The running count per handle lives in the streaming state store
 (``applyInPandasWithState``, no timeout) and survives restarts through the
 checkpoint.
 
-The callback receives one handle's rows of one micro-batch; it sorts them
-(across all Arrow chunks) so occurrences inside a line or a batch are
-numbered in arrival order.  Its work per call is bounded by the micro-batch
-size, which the source's rate limit caps, not by the total data size.
+State only sees how often a handle occurs in each chunk of lines, and
+answers with the number at which the chunk starts.  The occurrences
+themselves are numbered by Spark inside their (handle, chunk), so a handle
+that makes up a third of a micro-batch is spread over as many tasks as it has
+chunks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.operators import tokens as tok
 from kestrel.streaming import sinks
+from kestrel.streaming.partials import local_counts
 
 OCCURRENCE_SCHEMA = T.StructType(
     [
@@ -40,26 +42,18 @@ OCCURRENCE_SCHEMA = T.StructType(
 )
 COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
 
+#: Lines whose occurrences of one handle are numbered together.
+LINES_PER_CHUNK = 10_000
 
-def label_occurrences(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Number one handle's occurrences of a micro-batch after its earlier total."""
+
+def chunk_starts(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """How often one handle occurred before each of its chunks, in order of the chunks."""
     before = state.get[0] if state.exists else 0
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["line_id", "position"], kind="mergesort", ignore_index=True)
-    n = before + np.arange(1, len(rows) + 1, dtype=np.int64)
-    state.update((int(before + len(rows)),))
-    yield pd.DataFrame(
-        {
-            "line_id": rows["line_id"].astype("int64"),
-            "position": rows["position"].astype("int32"),
-            "token": rows["token"],
-            "n": n,
-            "label": np.where(n == 1, "new", "returning"),
-            "received_at": rows["received_at"],
-        }
-    )
+    chunks, counts = np.concatenate([part[["slot", "count"]].to_numpy() for part in parts]).astype(np.int64).T
+    chunks, at = np.unique(chunks, return_inverse=True)
+    upto = before + np.cumsum(np.bincount(at, counts).astype(np.int64))
+    state.update((int(upto[-1]),))
+    yield pd.DataFrame({"token": key[0], "chunk": chunks, "before": np.concatenate([[before], upto[:-1]])})
 
 
 def handle_occurrences(lines: DataFrame) -> DataFrame:
@@ -69,23 +63,43 @@ def handle_occurrences(lines: DataFrame) -> DataFrame:
     )
 
 
-def labelled(lines: DataFrame) -> DataFrame:
-    """The stateful labelling of a stream of ``(line_id, value, received_at)`` lines."""
-    return handle_occurrences(lines).groupBy("token").applyInPandasWithState(
-        label_occurrences,
-        OCCURRENCE_SCHEMA,
-        COUNT_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
+def numbered_chunks(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """All occurrences of a stream of lines, and a row for each (handle, chunk) with the count ``before`` it."""
+    occurrences = handle_occurrences(lines)
+    counts = local_counts(occurrences.select("token", F.col("line_id").alias("at")), lines_per_chunk)
+    starts = counts.groupBy("token").applyInPandasWithState(
+        chunk_starts, "token string, chunk long, before long", COUNT_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    chunk = F.col("line_id") - F.pmod("line_id", F.lit(lines_per_chunk))
+    return occurrences.withColumn("chunk", chunk).unionByName(starts, allowMissingColumns=True)
+
+
+def label_chunks(rows: DataFrame) -> DataFrame:
+    """Number and label the occurrences of a micro-batch from the rows of ``numbered_chunks``."""
+    chunk = Window.partitionBy("token", "chunk")
+    # The row that holds ``before`` comes first and takes the number 0.
+    in_order = chunk.orderBy(F.col("before").isNull(), "line_id", "position")
+    n = F.row_number().over(in_order) - 1 + F.first("before").over(in_order)
+    return (
+        rows.select("line_id", "position", "token", n.cast("long").alias("n"), "received_at", "before")
+        .where("before is null")
+        .select("line_id", "position", "token", "n", F.when(F.col("n") == 1, "new").otherwise("returning").alias("label"), "received_at")
     )
 
 
 def start_visitor_labels(
-    lines: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame,
+    output_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    lines_per_chunk: int = LINES_PER_CHUNK,
 ) -> StreamingQuery:
-    """Start the labelling job; a batch is triggered every 2 seconds when live."""
+    """Start the labelling job; a batch is triggered every 2 seconds when live.
+
+    Needs the unique ``line_id`` of each line, in order of arrival.
+    """
     return sinks.start(
-        labelled(lines), output_path, checkpoint, trigger or {"processingTime": "2 seconds"}
+        numbered_chunks(lines, lines_per_chunk), output_path, checkpoint, trigger or {"processingTime": "2 seconds"}, transform=label_chunks
     )
 
 

@@ -144,3 +144,18 @@ def test_running_totals_stay_in_state(spark, tmp_path):
         if i % 2:
             sinks.run_to_end(terms.start_term_totals(stream_captured_records(spark, src), out, ckpt, trigger=ONCE), 300)
     assert sorted(tuple(r) for r in terms.read_term_totals(spark, out).collect()) == [("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_a_hot_handle_is_numbered_in_chunks(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "line_id long, value string, received_at timestamp"
+    lines = [(i, "hot " * 3 + f"h{i % 7} hot", T0) for i in range(50)]
+    for i, part in enumerate((lines[:23], lines[23:])):
+        _publish(spark, part, schema, src, i)
+        sinks.run_to_end(visitors.start_visitor_labels(_lines_stream(spark, src), out, ckpt, trigger=ONCE, lines_per_chunk=5), 300)
+    seen, expected = {}, []
+    for line_id, value, _ in lines:
+        for position, token in enumerate(value.split(" ")):
+            seen[token] = seen.get(token, 0) + 1
+            expected.append((line_id, position, token, seen[token], "new" if seen[token] == 1 else "returning"))
+    assert sorted(tuple(r) for r in visitors.read_visitor_labels(spark, out).collect()) == sorted(expected)
