@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import exact_dedup, licenses, mixing, near_dedup, packing, secrets, token_counts, token_files, top_vectors, toxicity
+from kestrel.llm import (
+    exact_dedup,
+    lexical_search,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    secrets,
+    token_counts,
+    token_files,
+    top_vectors,
+    toxicity,
+)
 from kestrel.llm.storage import shared_folder, written
 from kestrel.session import read_table, share_package
 
@@ -87,7 +100,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
-    """Documents whose labels no toxicity model may learn from."""
+    """Documents whose labels no model may learn from."""
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
@@ -105,3 +118,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def ranked_passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each passage of ``benchmark`` best."""
+    share_package(spark)
+    return lexical_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 50)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, and whether its label was held out."""
+    share_package(spark)
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return quality.scores(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
