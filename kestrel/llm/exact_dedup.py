@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.columns import others_apart
+
 SALTS = 16
 _SPAN = "36893488147419103232"  # 2^65: above every encoded doc_id
 
@@ -71,10 +73,14 @@ def mark_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """``docs`` with one row for each different text, all columns as they were.
+    """``docs`` with one row for each different text, all columns as they were, whatever their names.
 
     Also rows that repeat both text and ``doc_id`` leave one row.
     """
+    return others_apart(docs, ("doc_id", "text"), lambda rows: _first_copies(rows, salts))
+
+
+def _first_copies(docs: DataFrame, salts: int) -> DataFrame:
     groups = copy_groups(docs, salts).select("_digest", F.col("keep_id").alias("_keep_id"))
     matched = _digested(docs).join(
         groups.withColumnRenamed("_digest", "_kept_digest"),

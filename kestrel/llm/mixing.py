@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.columns import others_apart
 from kestrel.llm.storage import written
 
 WEIGHTS = (5, 2, 1)
@@ -180,8 +181,12 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     Documents stay whole: each goes where the block with its first word goes.
     As blocks are taken in turn, a source then misses its target by less than
     one document and a few blocks.  Rows that repeat a ``doc_id`` share one
-    decision.  A source without words stays as it is.
+    decision.  A source without words stays as it is.  All columns stay as they were, whatever their names.
     """
+    return others_apart(docs, ("doc_id", "text", "source"), lambda rows: _taken_documents(rows, block_words))
+
+
+def _taken_documents(docs: DataFrame, block_words: int) -> DataFrame:
     sized = sized_documents(docs)
     targets = written(source_targets(sized), "source-targets")
     words = _block_size(block_words)

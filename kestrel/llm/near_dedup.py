@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.llm.columns import others_apart
 from kestrel.llm.components import components
 from kestrel.llm.shingles import U64, mix, shingle_sets, text_slices
 from kestrel.llm.storage import written
@@ -210,6 +211,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of every group of near duplicates."""
-    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """``docs`` with one document of every group of near duplicates, all columns as they were, whatever their names."""
+
+    def choose(rows: DataFrame) -> DataFrame:
+        gone = near_duplicates(rows).where("not kept").select(F.col("doc_id").alias("_gone"))
+        return rows.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+
+    return others_apart(docs, ("doc_id", "text"), choose)

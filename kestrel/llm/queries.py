@@ -41,11 +41,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     share_package(spark)
     dictionary = tokenizer_path("word_bpe_49k.json")
-    found = written(secrets.candidates(read_table(spark, data_dir, "documents"), dictionary), "secret-candidates")
+    found = written(secrets.described(secrets.candidates(read_table(spark, data_dir, "documents"), dictionary)), "secret-findings")
     examples = spark.createDataFrame(list(enumerate(secrets.examples())), "doc_id long, text string")
-    examples = secrets.candidates(examples, dictionary).withColumn("doc_id", F.col("doc_id").cast(found.schema["doc_id"].dataType))
-    labelled = found.unionByName(examples).withColumn("label", secrets.format_labels()).where("label is not null")
-    return secrets.judged(found, secrets.fit(labelled))
+    examples = secrets.described(secrets.candidates(examples, dictionary))
+    examples = examples.withColumn("doc_id", F.col("doc_id").cast(found.schema["doc_id"].dataType))
+    return secrets.judged(found, secrets.fit(found.unionByName(examples).where("label is not null")))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

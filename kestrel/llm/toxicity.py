@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.llm.columns import others_apart
 from kestrel.llm.shingles import U64, mix, string_bytes, text_slices, word_fingerprints, word_spans
 
 #: Words for groups of people; each line holds words that can stand for one another.
@@ -217,7 +218,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
 
 
 def scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a ``toxicity`` from 0 to 1; a NULL or empty text gets the score of no evidence."""
+    """``docs`` with a ``toxicity`` from 0 to 1; a NULL or empty text gets the score of no evidence.
+
+    Repeated rows each get their score, and a column of that name is replaced.
+    """
+    docs = docs.drop("toxicity")
     schema = T.StructType([*docs.schema.fields, T.StructField("toxicity", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,3 +236,8 @@ def scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-odds)))], names=schema.names)
 
     return docs.mapInArrow(score, schema)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without those that score ``threshold`` or more, all columns as they were, whatever their names."""
+    return others_apart(docs, ("doc_id", "text"), lambda rows: scores(rows, model).where(F.col("toxicity") < threshold).drop("toxicity"))

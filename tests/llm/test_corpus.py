@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from kestrel.llm import exact_dedup, licenses, mixing, near_dedup, packing, queries, secrets, token_counts, token_files, top_vectors, toxicity
 from kestrel.llm.components import components
 from kestrel.llm.encoding import TextEncoder
+from kestrel.llm.storage import shared_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _content string"
 
@@ -272,6 +273,12 @@ def test_every_assigned_value_is_a_candidate():
         "apiKey=a&user=b": ["a"],
         "API_KEY_2 = 'x y' and Abcdef123456": ["x y", "Abcdef123456"],
         "the monkey: banana": [],
+        "DB_PASS=hunter2": ["hunter2"],
+        "pass: hunter2": ["hunter2"],
+        "credentials = 'abc!1'": ["abc!1"],
+        "postgres://admin:s3cr3t!x@db.example.org/main": ["s3cr3t!x"],
+        "https://example.org:8080/a@b and passing: by": [],
+        "they sent k3y9x2 on the 3rd": ["k3y9x2"],
     }
     assert {text: [text[a:b] for a, b in secrets.spans(text)] for text in texts} == texts
 
@@ -290,12 +297,15 @@ def test_forest_tells_held_out_credentials_from_hashes(spark, tmp_path):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     found = secrets.candidates(spark.createDataFrame(list(enumerate(secrets.examples(seed=6))), "doc_id long, text string"), tokenizer("word_bpe_49k.json"))
     labels = found.withColumn("label", secrets.format_labels()).where("label is not null").cache()
-    fitted = secrets.fit(labels.where("doc_id < 400"))  # every eight lines hold each kind once
+    fitted = secrets.fit(labels.where("doc_id < 400"))  # every ten lines hold each kind once
     held_out = labels.where("doc_id >= 400").select("doc_id", "start", "label").join(secrets.judged(labels, fitted), ["doc_id", "start"]).collect()
-    wrong = [(r.doc_id % 8, r.label, r.masked, round(r.score, 2)) for r in held_out if r.is_secret != bool(r.label)]
+    wrong = [(r.doc_id % 10, r.label, r.masked, round(r.score, 2)) for r in held_out if r.is_secret != bool(r.label)]
     assert len(held_out) > 300 and len(wrong) < 0.03 * len(held_out), wrong
     judged = {r.doc_id: r.is_secret for r in queries.secret_findings(spark, str(tmp_path)).collect()}
     assert judged == {i: i < 60 or 120 <= i < 140 for i in range(160)}
+    kept = spark.read.option("recursiveFileLookup", True).parquet(f"{shared_folder(spark)}/secret-findings-*")
+    shown = str(kept.collect())
+    assert kept.count() >= 160 and not any(secret in shown for secret in ("hunter2", "P@ssw0rd", "correcthorse"))
 
 
 def test_toxicity_ignores_which_group_a_text_names(spark, empty):
