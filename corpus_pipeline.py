@@ -8,7 +8,6 @@ written to the session's shared folder, and the next one starts from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.llm import exact_dedup, mixing, near_dedup, packing, queries, toxicity
 from kestrel.llm.storage import written
@@ -17,8 +16,7 @@ from kestrel.session import read_table, share_package
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier learnt from the folder's labels doesn't reject."""
-    scored = toxicity.scores(docs, queries.toxicity_model(spark, sf_dir))
-    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).drop("toxicity")
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
