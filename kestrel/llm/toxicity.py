@@ -52,6 +52,8 @@ EVIDENCE = 0.5
 CONTRAST = 20
 #: Bytes of a word's beginning that are features beside the whole word.
 PREFIXES = (4, 5, 6, 8)
+#: Bytes of text that a task works on at a time; its arrays take about 50 times as much.
+SLICE_BYTES = 512 << 10
 _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[list(b"!\"'(),.:;?[]")] = True
 
@@ -103,7 +105,8 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
             cut = np.searchsorted(both, np.arange(len(texts) + 1) << FEATURE_BITS)
             return [(both[a:b] & ((1 << FEATURE_BITS) - 1)).astype(np.int32).tobytes() for a, b in zip(cut[:-1], cut[1:])]
 
-        for batch in text_slices(batches, "text", 2 << 20):
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker have left
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             texts = batch.column("text")
             swapped = [swap_identity_terms(t or "") for t in texts.to_pylist()]
             other = packed(pa.array([s or "" for s in swapped], pa.string()))
@@ -228,7 +231,8 @@ def scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
         weight[model.features] = model.weights
-        for batch in text_slices(batches, "text", 2 << 20):
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker have left
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             row, feature = text_features(batch.column("text"))
             held = np.flatnonzero(weight[feature])
             share = _share(np.bincount(row, minlength=len(batch)))
