@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import windows as win
+from kestrel.operators.alerts import unusual_days
 from kestrel.sources.duration_text import (
     duration_line_rejects as _rejects,
     durations_from_lines,
@@ -104,6 +105,11 @@ def duration_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.rollup_totals(_rows(spark, data_dir))
 
 
+def duration_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a product code's total is more than three standard deviations from its last four weeks."""
+    return unusual_days(_rows(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) over a view named ``duration_lines``; tests
 # compare the Spark jobs with it.
 DURATION_LINES_PARSED_SQL = r"""
@@ -182,3 +188,13 @@ SELECT pcode, event_date, CAST(grouping(pcode, event_date) AS INTEGER) AS level,
        CAST(sum(duration) AS BIGINT) AS total_duration, count(*) AS n_rows
 FROM ({DURATIONS_FROM_TEXT_SQL}) GROUP BY ROLLUP (pcode, event_date)
 """
+
+DURATION_ALERTS_SQL = f"""
+WITH d AS (SELECT pcode, event_date, CAST(total_duration AS HUGEINT) AS t FROM ({DAILY_DURATIONS_SQL}) WHERE total_duration IS NOT NULL),
+b AS (SELECT d.pcode, d.event_date, d.t, count(*) AS n, sum(p.t) AS s, sum(p.t * p.t) AS q
+      FROM d JOIN d p ON p.pcode = d.pcode AND d.event_date - p.event_date BETWEEN 1 AND 28
+      GROUP BY ALL)
+SELECT pcode, event_date, CAST(t AS BIGINT) AS total_duration, CAST(n AS INTEGER) AS n_days,
+       s / n AS mean_before, sqrt(n * q - s * s) / n AS sd_before
+FROM b WHERE n >= 7 AND (n * t - s) * (n * t - s) > 9 * (n * q - s * s)
+"""

@@ -19,6 +19,7 @@ from kestrel.operators import popular
 from kestrel.operators import recommend as rec
 from kestrel.operators.neighbors import neighbor_lists
 from kestrel.operators.ratings import latest_ratings, rating_lists, rating_norms
+from kestrel.operators.rules import liked_together
 from kestrel.sources.catalog import read_ratings_table, register_table, write_table
 from kestrel.session import persisted, table_path
 
@@ -163,6 +164,16 @@ def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular.held_out_hits(methods, test)
 
 
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why item-based CF recommends each item: up to three items the user rated that speak most for it."""
+    return rec.recommendation_reasons(_ratings(spark, data_dir), 10, 10, 3)
+
+
+def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules for bundles: users who rate this item, or these two, with 4 or more do so for that one as well."""
+    return liked_together(_ratings(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the results above, over a view named
 # ``ratings``; tests compare the Spark jobs with it.
 EFFECTIVE_RATINGS_SQL = """
@@ -304,3 +315,32 @@ SELECT method, n_users, n_recommended, n_hits, n_hits / nullif(n_recommended, 0)
        n_hits / nullif(n_test, 0) AS recall, n_hit_users / nullif(n_users, 0) AS hit_rate
 FROM sums, totals
 """
+
+RECOMMENDATION_REASONS_SQL = f"""
+WITH e AS ({EFFECTIVE_RATINGS_SQL}), nb AS ({ITEM_NEIGHBORS_SQL}), given AS ({ITEM_CF_RECOMMEND_SQL}),
+c AS (SELECT g.user_id, g.item_id, e.item_id AS reason_item_id, e.rating * nb.cos AS contribution
+      FROM given g JOIN nb ON nb.neighbor_id = g.item_id JOIN e ON e.user_id = g.user_id AND e.item_id = nb.item_id
+      WHERE e.rating * nb.cos > 0)
+SELECT user_id, item_id, CAST(reason_rank AS INTEGER) AS reason_rank, reason_item_id, contribution FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY round(contribution, 9) DESC, reason_item_id) AS reason_rank FROM c)
+WHERE reason_rank <= 3
+"""
+
+LIKED_TOGETHER_RULES_SQL = f"""
+WITH l AS (SELECT user_id, item_id FROM ({EFFECTIVE_RATINGS_SQL}) WHERE rating >= 4),
+t AS (SELECT count(DISTINCT user_id) AS n FROM l),
+one AS (SELECT item_id, count(*) AS n FROM l GROUP BY 1),
+p AS (SELECT a.item_id AS a, b.item_id AS b, count(*) AS n FROM l a JOIN l b USING (user_id), t
+      WHERE a.item_id < b.item_id GROUP BY a.item_id, b.item_id, t.n HAVING count(*) >= 5 AND count(*) * 1000 >= t.n),
+tr AS (SELECT p.a, p.b, z.item_id AS c, count(*) AS n
+       FROM p JOIN l x ON x.item_id = p.a JOIN l y ON y.item_id = p.b AND y.user_id = x.user_id
+       JOIN l z ON z.user_id = x.user_id AND z.item_id > p.b, t
+       GROUP BY p.a, p.b, z.item_id, t.n HAVING count(*) >= 5 AND count(*) * 1000 >= t.n),
+r AS (SELECT a AS antecedent_1, NULL::BIGINT AS antecedent_2, b AS consequent, n FROM p
+      UNION ALL SELECT b, NULL, a, n FROM p
+      UNION ALL SELECT a, b, c, n FROM tr UNION ALL SELECT a, c, b, n FROM tr UNION ALL SELECT b, c, a, n FROM tr)
+SELECT antecedent_1, antecedent_2, consequent, r.n AS n_users, r.n / coalesce(p.n, o.n) AS confidence,
+       r.n / coalesce(p.n, o.n) / (k.n / t.n) AS lift
+FROM r JOIN one o ON o.item_id = antecedent_1 JOIN one k ON k.item_id = consequent
+LEFT JOIN p ON p.a = antecedent_1 AND p.b = antecedent_2, t
+"""

@@ -47,6 +47,9 @@ CASES = [
     ("tab_token_counts", tokens.tab_token_counts, tokens.TAB_TOKEN_COUNTS_SQL),
     ("unblocked_token_counts", tokens.unblocked_token_counts, tokens.UNBLOCKED_TOKEN_COUNTS_SQL),
     ("recommender_comparison", recommendations.recommender_comparison, recommendations.RECOMMENDER_COMPARISON_SQL),
+    ("duration_alerts", durations.duration_alerts, durations.DURATION_ALERTS_SQL),
+    ("recommendation_reasons", recommendations.recommendation_reasons, recommendations.RECOMMENDATION_REASONS_SQL),
+    ("liked_together_rules", recommendations.liked_together_rules, recommendations.LIKED_TOGETHER_RULES_SQL),
     ("kafka_lateness_profile", tokens.kafka_lateness_profile, tokens.KAFKA_LATENESS_PROFILE_SQL),
     ("visitor_retention", tokens.visitor_retention, tokens.VISITOR_RETENTION_SQL),
 ]
