@@ -137,11 +137,12 @@ def start_expiring_counts(
     return sinks.start(runs, output_path, checkpoint, trigger)
 
 
-def _state(spark: SparkSession, checkpoint: str, batch_id: int | None) -> DataFrame:
+def read_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """What a stateful job holds for each key after its newest micro-batch, or after ``batch_id``."""
     reader = spark.read.format("statestore")
     if batch_id is not None:
         reader = reader.option("batchId", batch_id)
-    return reader.load(checkpoint).select("key.token", "value.groupState.*")
+    return reader.load(checkpoint).select("key.*", "value.groupState.*")
 
 
 def last_batch(spark: SparkSession, checkpoint: str) -> int:
@@ -155,11 +156,24 @@ def live_terms(spark: SparkSession, checkpoint: str, batch_id: int | None = None
     ``(token, run_start, last_seen, total)`` of each current run.  Earlier
     micro-batches can be read for as long as Spark retains their state.
     """
-    return _state(spark, checkpoint, batch_id).where("token is not null").select(
+    return read_state(spark, checkpoint, batch_id).where("token is not null").select(
         "token", F.timestamp_micros("run_start").alias("run_start"), F.timestamp_micros("last_seen").alias("last_seen"), "total"
     )
 
 
+def number_runs(parts: DataFrame, key: str, start: str, end: str, ttl_seconds: int) -> DataFrame:
+    """Add ``_run``, the same number for parts of a key that overlap or lie at most the TTL apart.
+
+    The window spans a key's parts, which the time span and the late records bound.
+    """
+    in_order = Window.partitionBy(key).orderBy(start, end)
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    idle = F.unix_micros(start) - F.unix_micros(reach)
+    return parts.withColumn("_new", F.when(idle <= ttl_seconds * MICROS, 0).otherwise(1)).withColumn(
+        "_run", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+
 def read_runs(spark: SparkSession, output_path: str, checkpoint: str, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
     """Every run of every term so far: reported ones and, not ``expired``, those still live.
 
@@ -167,15 +181,11 @@ def read_runs(spark: SparkSession, output_path: str, checkpoint: str, ttl_second
     rows are right while the job runs.
     """
     batch = last_batch(spark, checkpoint)
-    newest = _state(spark, checkpoint, batch).where("token is null").select("last_seen")
+    newest = read_state(spark, checkpoint, batch).where("token is null").select("last_seen")
     ended = sinks.read_batches(spark, output_path, RUN_SCHEMA).where(F.col("batch_id") <= batch)
     parts = ended.select(*RUN_SCHEMA.names).unionByName(live_terms(spark, checkpoint, batch))
-    in_order = Window.partitionBy("token").orderBy("run_start", "last_seen")
-    reach = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    idle = F.unix_micros("run_start") - F.unix_micros(reach)
     return (
-        parts.withColumn("_new", F.when(idle <= ttl_seconds * MICROS, 0).otherwise(1))
-        .withColumn("_run", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        number_runs(parts, "token", "run_start", "last_seen", ttl_seconds)
         .groupBy("token", "_run")
         .agg(F.min("run_start").alias("run_start"), F.max("last_seen").alias("last_seen"), F.sum("total").alias("total"))
         .withColumn("_newest", newest.scalar())

@@ -14,24 +14,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-PARTIAL_COUNTS = "token string, slot long, count long, first long, last long"
+def local_counts(rows: DataFrame, slot_width: int, keys: tuple[str, ...] = ("token",)) -> DataFrame:
+    """Partial counts of rows with a whole number ``at`` per slot of it and string ``keys``.
 
-
-def local_counts(rows: DataFrame, slot_width: int) -> DataFrame:
-    """Partial counts of ``(token string, at long)`` rows per token and slot of ``at``.
-
-    A slot begins at a multiple of ``slot_width``.  ``first`` and ``last`` are
-    the outermost ``at`` of the counted rows.  The same token and slot can
-    come from several tasks, and several times from one.
+    Returns the keys, ``slot``, ``count``, ``first`` and ``last``.  A slot begins
+    at a multiple of ``slot_width``; ``first`` and ``last`` are the outermost
+    ``at`` of the counted rows.  The same keys and slot can come from several
+    tasks, and several times from one.
     """
+    names = [*keys, "slot", "count", "first", "last"]
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column("at").to_numpy()
-            table = pa.table({"token": batch.column("token"), "slot": at - np.mod(at, slot_width), "at": at})
-            counted = table.group_by(["token", "slot"]).aggregate([("at", "count"), ("at", "min"), ("at", "max")])
-            yield from counted.select(["token", "slot", "at_count", "at_min", "at_max"]).rename_columns(
-                ["token", "slot", "count", "first", "last"]
-            ).to_batches()
+            table = pa.table({**{key: batch.column(key) for key in keys}, "slot": at - np.mod(at, slot_width), "at": at})
+            counted = table.group_by([*keys, "slot"]).aggregate([("at", "count"), ("at", "min"), ("at", "max")])
+            yield from counted.select([*keys, "slot", "at_count", "at_min", "at_max"]).rename_columns(names).to_batches()
 
-    return rows.select("token", "at").mapInArrow(combine, PARTIAL_COUNTS)
+    schema = ", ".join([*(f"{key} string" for key in keys), "slot long, count long, first long, last long"])
+    return rows.select(*keys, "at").mapInArrow(combine, schema)
