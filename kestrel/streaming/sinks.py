@@ -23,12 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
-def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to its own folder."""
+def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None, partition_by: tuple[str, ...] = ()):
+    """A ``foreachBatch`` function writing each micro-batch to its own folder, in subfolders by ``partition_by``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}", partitionBy=list(partition_by))
 
     return write
 
@@ -85,27 +85,36 @@ def batch_folders(spark: SparkSession, path: str, merged: bool = False) -> dict[
     return {i: f"{path}/batch_id={i}" for i in ids if (i <= upto) == merged}
 
 
+def _with_batch_id(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs with their ``batch_id`` column; no rows before the first batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    full = _with_batch_id(schema)
     path = path.rstrip("/")
     merged, single = _merged(spark, path)[0], list(batch_folders(spark, path).values())
     rows = spark.read.schema(full).option("basePath", path).parquet(*single) if single else spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(*merged).unionByName(rows) if merged else rows
 
 
-def merge_batches(spark: SparkSession, path: str) -> int:
+def merge_batches(spark: SparkSession, path: str, schema: T.StructType | None = None, partition_by: tuple[str, ...] = ()) -> int:
     """Copy the finished batches that no merge has covered yet into one folder; returns how many.
 
+    ``partition_by`` names the columns by which the job's writer makes subfolders;
+    batches may then hold no file at all, and the ``schema`` must be given.
+
     The newest batch is left out, as the job replaces it if it fails before
     its commit.  A merge that breaks off leaves nothing that readers see.
     """
     path = path.rstrip("/")
     finished = list(batch_folders(spark, path).items())[:-1]
     if finished:
-        rows = spark.read.option("basePath", path).parquet(*(folder for _, folder in finished))
+        reader = spark.read.schema(_with_batch_id(schema)) if schema else spark.read
+        rows = reader.option("basePath", path).parquet(*(folder for _, folder in finished))
         first = _merged(spark, path)[1] + 1
-        rows.hint("rebalance").write.parquet(f"{path}/_merged/{first}-{finished[-1][0]}-{uuid.uuid4().hex}")
+        target = f"{path}/_merged/{first}-{finished[-1][0]}-{uuid.uuid4().hex}"
+        rows.hint("rebalance", *partition_by).write.parquet(target, partitionBy=list(partition_by))
     return len(finished)
 
 
