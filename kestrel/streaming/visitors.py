@@ -63,15 +63,19 @@ def handle_occurrences(lines: DataFrame) -> DataFrame:
     )
 
 
+def _chunked(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
+    chunk = F.col("line_id") - F.pmod("line_id", F.lit(lines_per_chunk))
+    return handle_occurrences(lines).withColumn("chunk", chunk)
+
+
 def numbered_chunks(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """All occurrences of a stream of lines, and a row for each (handle, chunk) with the count ``before`` it."""
-    occurrences = handle_occurrences(lines)
+    occurrences = _chunked(lines, lines_per_chunk)
     counts = local_counts(occurrences.select("token", F.col("line_id").alias("at")), lines_per_chunk)
     starts = counts.groupBy("token").applyInPandasWithState(
         chunk_starts, "token string, chunk long, before long", COUNT_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    chunk = F.col("line_id") - F.pmod("line_id", F.lit(lines_per_chunk))
-    return occurrences.withColumn("chunk", chunk).unionByName(starts, allowMissingColumns=True)
+    return occurrences.unionByName(starts, allowMissingColumns=True)
 
 
 def label_chunks(rows: DataFrame) -> DataFrame:
@@ -87,6 +91,15 @@ def label_chunks(rows: DataFrame) -> DataFrame:
     )
 
 
+def labelled(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """The same labels for a table of lines at rest, such as the history before a stream began."""
+    occurrences = _chunked(lines, lines_per_chunk)
+    earlier = Window.partitionBy("token").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = occurrences.groupBy("token", "chunk").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("token", "chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("before"))
+    return label_chunks(occurrences.unionByName(starts, allowMissingColumns=True)).select(*OCCURRENCE_SCHEMA.names)
+
+
 def start_visitor_labels(
     lines: DataFrame,
     output_path: str,

@@ -159,3 +159,5 @@ def test_a_hot_handle_is_numbered_in_chunks(spark, tmp_path):
             seen[token] = seen.get(token, 0) + 1
             expected.append((line_id, position, token, seen[token], "new" if seen[token] == 1 else "returning"))
     assert sorted(tuple(r) for r in visitors.read_visitor_labels(spark, out).collect()) == sorted(expected)
+    at_rest = visitors.labelled(spark.createDataFrame(lines, schema), lines_per_chunk=5).drop("received_at")
+    assert sorted(tuple(r) for r in at_rest.collect()) == sorted(expected)
