@@ -8,7 +8,7 @@ the same result from SQL text over the valid rows registered as a view.
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,7 @@ from kestrel.sources.duration_text import (
 from kestrel.session import read_table
 
 LINES_TABLE = "duration_lines"
-TRAILING_ROWS_SQL = (Path(__file__).with_name("trailing_rows_sum.sql")).read_text()
+TRAILING_ROWS_SQL = resources.files(__package__).joinpath("trailing_rows_sum.sql").read_text(encoding="utf-8")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

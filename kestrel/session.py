@@ -65,7 +65,7 @@ def ship_package(spark: SparkSession, zip_path: str) -> str:
     with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
-                if name.endswith((".py", ".sql")):
+                if name.endswith((".py", ".sql", ".txt")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, parent))
     spark.sparkContext.addPyFile(zip_path)
