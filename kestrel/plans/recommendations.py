@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import popular
+from kestrel.operators import popular, purchases
 from kestrel.operators import recommend as rec
 from kestrel.operators.neighbors import neighbor_lists
 from kestrel.operators.ratings import latest_ratings, rating_lists, rating_norms
 from kestrel.operators.rules import liked_together
 from kestrel.sources.catalog import read_ratings_table, register_table, write_table
-from kestrel.session import persisted, table_path
+from kestrel.session import persisted, read_table, table_path
 
 RATINGS_TABLE = "ratings"
 
@@ -174,6 +174,12 @@ def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return liked_together(_ratings(spark, data_dir))
 
 
+def purchase_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten parts to offer each customer next, learnt from what all customers bought."""
+    orders, lines = (read_table(spark, data_dir, name) for name in ("orders", "lineitem"))
+    return purchases.purchase_recommend(purchases.purchase_counts(orders, lines), 10)
+
+
 # Reference SQL (DuckDB dialect) for the results above, over a view named
 # ``ratings``; tests compare the Spark jobs with it.
 EFFECTIVE_RATINGS_SQL = """
