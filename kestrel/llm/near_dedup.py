@@ -11,8 +11,12 @@ Texts that agree in all ``ROWS`` coordinates of any band are candidates; a
 pair at similarity 0.75 is missed with a chance of 5 in a million.  Candidates
 are gathered in groups, and every pair in a group that the links found so far
 don't connect is compared on its full shingle sets, unless the sketches
-rule it out (a chance of 1 in 10^9 to lose a link).  Large groups are dealt out in
-blocks, so that each task holds two blocks at most.
+rule it out (a chance of 1 in 10^9 to lose a link).
+
+A group of more than a block of texts is first compared along its bands: each text
+with the one that leads most of them.  This links the texts of a large family in work
+that grows with its size.  Then only blocks of texts that are still apart meet, two
+in a task, so a million near copies of one page are never compared with each other.
 """
 
 from __future__ import annotations
@@ -140,30 +144,53 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
     return components(keys.join(buckets, F.col("band") == F.col("_band")).select("a", F.col("class_id").alias("b")))
 
 
-def _confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links ``a, b`` that hold on the full shingle sets of the texts in candidate groups."""
+def _members(groups: DataFrame) -> DataFrame:
+    """``groups`` with ``blocks``, the number of blocks that each group's texts fill."""
     sizes = groups.groupBy(F.col("component").alias("_group")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    member = groups.join(sizes, F.col("component") == F.col("_group")).drop("_group")
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    # Groups of one block share tasks; of a larger group, every two blocks meet in one.
-    n_tasks = max(1, -(-groups.count() // BLOCK))
-    meets = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("_block", other).alias("low"), F.greatest("_block", other).alias("high")),
-    )
-    dealt = (
-        member.withColumn("_block", block)
-        .withColumn("_meet", F.explode(meets))
-        .select(
-            F.col("node"),
-            F.col("component").alias("group"),
-            F.col("_block").alias("block"),
-            (F.col("_meet.low") != F.col("_meet.high")).alias("two"),
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(n_tasks))).otherwise(F.xxhash64("component", "_meet.low", "_meet.high")).alias("task"),
-        )
+    return written(groups.join(sizes, F.col("component") == F.col("_group")).drop("_group"), "candidate-groups")
+
+
+def _beside_their_hubs(member: DataFrame, bands: DataFrame) -> DataFrame:
+    """``node, group``: the texts of large groups in shares, each with the texts that these share most bands with.
+
+    A text's hub is the smallest text of most of its bands, so the texts of a large family meet in few hubs.
+    """
+    large = member.where("blocks > 1")
+    keys = bands.join(large.select("node", "blocks"), F.col("class_id") == F.col("node")).select("node", "blocks", F.explode("bands").alias("band"))
+    hubs = keys.groupBy(F.col("band").alias("_band")).agg(F.min("node").alias("hub"))
+    share = F.pmod(F.xxhash64("node"), "blocks")
+    follows = keys.join(hubs, (F.col("band") == F.col("_band")) & (F.col("node") != F.col("hub"))).groupBy("node", share.alias("share")).agg(F.mode("hub", True).alias("hub"))
+    follows = written(follows.select("node", "hub", F.xxhash64("hub", "share").alias("group")), "hubs")
+    return follows.select("node", "group").unionByName(follows.select(F.col("hub").alias("node"), "group").distinct())
+
+
+def _across_families(member: DataFrame, links: DataFrame) -> DataFrame:
+    """The meetings of all texts of large groups that ``links`` leave apart: ``node, group, block, two, task``.
+
+    A family that fills a block or more gets blocks of its own, which never meet each other; the
+    other texts of the group share blocks that meet all blocks.
+    """
+    known = components(links).withColumnRenamed("node", "_node").withColumnRenamed("component", "_family")
+    families = known.groupBy("_family").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= BLOCK).drop("_n")
+    settled = known.join(families, "_family")
+    part = F.when(F.col("_family").isNull(), F.xxhash64("component")).otherwise(F.xxhash64("component", "_family"))
+    placed = member.where("blocks > 1").join(settled, F.col("node") == F.col("_node"), "left")
+    placed = written(placed.select("node", "component", part.alias("part"), F.col("_family").isNull().alias("loose")), "families")
+    parts = placed.groupBy("component", "part", "loose").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    others = parts.select("component", F.col("part").alias("other"), F.col("blocks").alias("other_blocks"))
+    meets = parts.join(others, "component").where("part <> other or loose").select(F.col("part").alias("_part"), "blocks", "other", "other_blocks")
+    own = F.xxhash64("part", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = placed.join(meets, F.col("part") == F.col("_part")).select(
+        "node", F.col("component").alias("group"), own.alias("block"), "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("other_blocks") - 1)).alias("_place")
     )
+    other = F.xxhash64("other", "_place")
+    return dealt.select("node", "group", "block", (F.col("block") != other).alias("two"), F.xxhash64(F.least("block", other), F.greatest("block", other)).alias("task"))
+
+
+def _links(docs: DataFrame, member: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Links ``a, b`` that hold on the full shingle sets of texts that meet in a task."""
     # A merge join at every size: the groups grow with the corpus, so they are never sent to all tasks.
-    texts = docs.select("doc_id", "text").join(groups.hint("merge"), F.col("doc_id") == F.col("node"), "left_semi")
+    texts = docs.select("doc_id", "text").join(member.hint("merge"), F.col("doc_id") == F.col("node"), "left_semi")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 2 << 20):
@@ -182,6 +209,24 @@ def _confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return sets.join(dealt, F.col("doc_id") == F.col("node")).drop("node").groupBy("task").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _bundled(groups: DataFrame, n_texts: int) -> DataFrame:
+    """Groups ``node, group`` of a block at most, several to a task."""
+    task = F.pmod(F.xxhash64("group"), F.lit(max(1, -(-n_texts // BLOCK))))
+    return groups.select("node", "group", F.lit(0).cast("bigint").alias("block"), F.lit(False).alias("two"), task.alias("task"))
+
+
+def _confirmed_links(docs: DataFrame, groups: DataFrame, bands: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all texts in candidate groups that are connected by links at all."""
+    member = _members(groups)
+    n_texts, n_large = member.agg(F.count(F.lit(1)), F.count(F.when(F.col("blocks") > 1, 1))).first()
+    dealt = _bundled(member.where("blocks = 1").select("node", F.col("component").alias("group")), n_texts)
+    if not n_large:
+        return _links(docs, member, dealt)
+    large = member.where("blocks > 1")
+    near = written(_links(docs, large, _bundled(_beside_their_hubs(member, bands), 2 * n_large)), "family-links")
+    return _links(docs, member, dealt.unionByName(_across_families(member, near))).unionByName(near)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near duplicates of every document.
 
@@ -198,8 +243,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = written(named.groupBy(*name).agg(F.min("doc_id").alias("class_id")), "shingle-classes")
     first = named.join(classes.select("class_id"), F.col("doc_id") == F.col("class_id"), "left_semi")
-    groups = _candidate_groups(first.select(F.col("doc_id").alias("class_id"), "bands"))
-    found = components(_confirmed_links(docs, groups))
+    bands = first.select(F.col("doc_id").alias("class_id"), "bands")
+    found = components(_confirmed_links(docs, _candidate_groups(bands), bands))
     found = classes.join(found, F.col("class_id") == F.col("node"), "left").select(*name, F.coalesce("component", "class_id").alias("_component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id"))
     return (

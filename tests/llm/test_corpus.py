@@ -92,6 +92,35 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == whole
 
 
+def test_near_copies_of_one_page_are_not_all_compared(spark, monkeypatch):
+    """A made-up page in 600 versions, a chain that drifts away from it, and a page that only resembles it."""
+    rng = np.random.default_rng(8)
+    page = sentence(rng, 300).split()
+    texts = []
+    for _ in range(600):
+        words = list(page)
+        words[int(rng.integers(300))] = f"v{rng.integers(10**9)}"
+        texts.append(" ".join(words))
+    drifting = list(page)
+    for step in range(12):
+        drifting[step * 25 : step * 25 + 25] = [f"d{step}x{k}" for k in range(25)]
+        texts.append(" ".join(drifting))
+    texts.append(" ".join(page[:215]))
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    meetings = []
+    across = near_dedup._across_families
+    monkeypatch.setattr(near_dedup, "_across_families", lambda *args: meetings.append(across(*args)) or meetings[-1])
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+    assert meetings[0].count() < 3 * len(texts)  # 30 blocks that all meet would take 30 times the texts
+
+
 def test_sketches_are_full_and_estimate_similarity():
     values = np.random.default_rng(0).integers(0, 2**63, 3000).astype(np.uint64)
     pairs = [(values[:n], values[n // 4 : n]) for n in (1, 4, 40, 400, 3000)]
