@@ -160,8 +160,24 @@ def _beside_their_hubs(member: DataFrame, bands: DataFrame) -> DataFrame:
     hubs = keys.groupBy(F.col("band").alias("_band")).agg(F.min("node").alias("hub"))
     share = F.pmod(F.xxhash64("node"), "blocks")
     follows = keys.join(hubs, (F.col("band") == F.col("_band")) & (F.col("node") != F.col("hub"))).groupBy("node", share.alias("share")).agg(F.mode("hub", True).alias("hub"))
-    follows = written(follows.select("node", "hub", F.xxhash64("hub", "share").alias("group")), "hubs")
-    return follows.select("node", "group").unionByName(follows.select(F.col("hub").alias("node"), "group").distinct())
+    group = F.xxhash64("hub", "share")
+    return follows.select(F.explode(F.array("node", "hub")).alias("node"), group.alias("group")).distinct()
+
+
+def _families(links: DataFrame) -> DataFrame:
+    """``_node, _family``: every linked text with the text that its links lead to.
+
+    Links lead from a text to a smaller one.  Eight are followed at most; a family that
+    a longer chain holds together counts as several, which then meet.
+    """
+    leads = links.groupBy(F.greatest("a", "b").alias("_node")).agg(F.min(F.least("a", "b")).alias("_lead"))
+    heads = leads.select(F.col("_lead").alias("_head")).distinct()
+    heads = written(heads.join(leads, F.col("_head") == F.col("_node"), "left").select("_head", F.coalesce("_lead", "_head").alias("_next")), "family-heads")
+    for _ in range(3):
+        further = heads.select(F.col("_head").alias("_h"), F.col("_next").alias("_n"))
+        heads = heads.join(further, F.col("_next") == F.col("_h"), "left").select("_head", F.coalesce("_n", "_next").alias("_next"))
+    found = leads.join(heads, F.col("_lead") == F.col("_head")).select("_node", F.col("_next").alias("_family"))
+    return found.unionByName(heads.where("_head = _next").select(F.col("_head").alias("_node"), F.col("_next").alias("_family")))
 
 
 def _across_families(member: DataFrame, links: DataFrame) -> DataFrame:
@@ -170,7 +186,7 @@ def _across_families(member: DataFrame, links: DataFrame) -> DataFrame:
     A family that fills a block or more gets blocks of its own, which never meet each other; the
     other texts of the group share blocks that meet all blocks.
     """
-    known = components(links).withColumnRenamed("node", "_node").withColumnRenamed("component", "_family")
+    known = _families(links)
     families = known.groupBy("_family").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= BLOCK).drop("_n")
     settled = known.join(families, "_family")
     part = F.when(F.col("_family").isNull(), F.xxhash64("component")).otherwise(F.xxhash64("component", "_family"))
@@ -187,8 +203,8 @@ def _across_families(member: DataFrame, links: DataFrame) -> DataFrame:
     return dealt.select("node", "group", "block", (F.col("block") != other).alias("two"), F.xxhash64(F.least("block", other), F.greatest("block", other)).alias("task"))
 
 
-def _links(docs: DataFrame, member: DataFrame, dealt: DataFrame) -> DataFrame:
-    """Links ``a, b`` that hold on the full shingle sets of texts that meet in a task."""
+def _full_sets(docs: DataFrame, member: DataFrame) -> DataFrame:
+    """``doc_id, shingles`` of the texts in candidate groups, made once for all comparisons."""
     # A merge join at every size: the groups grow with the corpus, so they are never sent to all tasks.
     texts = docs.select("doc_id", "text").join(member.hint("merge"), F.col("doc_id") == F.col("node"), "left_semi")
 
@@ -197,15 +213,21 @@ def _links(docs: DataFrame, member: DataFrame, dealt: DataFrame) -> DataFrame:
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc_id", "shingles"])
 
+    return written(texts.mapInArrow(shingled, "doc_id bigint, shingles binary"), "shingle-sets")
+
+
+def _links(sets: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Links ``a, b`` that hold on the full shingle sets of texts that meet in a task."""
+
     def compare(table: pa.Table) -> pa.Table:
-        node = table.column("doc_id").to_numpy()
-        sets = [np.frombuffer(s.as_py(), dtype=U64) for s in table.column("shingles")]
-        two = table.column("two")[0].as_py()
-        links = linked_pairs(sets, table.column("group").to_numpy(), table.column("block").to_numpy() if two else None)
+        node, group, block = (table.column(name).to_numpy() for name in ("doc_id", "group", "block"))
+        order = np.argsort(node, kind="stable")  # so that links lead to the smallest text
+        node, shingles = node[order], table.column("shingles").to_pylist()
+        sets = [np.frombuffer(shingles[i], dtype=U64) for i in order]
+        links = linked_pairs(sets, group[order], block[order] if table.column("two")[0].as_py() else None)
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": pa.array(node[a], pa.int64()), "b": pa.array(node[b], pa.int64())})
 
-    sets = texts.mapInArrow(shingled, "doc_id bigint, shingles binary")
     return sets.join(dealt, F.col("doc_id") == F.col("node")).drop("node").groupBy("task").applyInArrow(compare, "a bigint, b bigint")
 
 
@@ -220,11 +242,11 @@ def _confirmed_links(docs: DataFrame, groups: DataFrame, bands: DataFrame) -> Da
     member = _members(groups)
     n_texts, n_large = member.agg(F.count(F.lit(1)), F.count(F.when(F.col("blocks") > 1, 1))).first()
     dealt = _bundled(member.where("blocks = 1").select("node", F.col("component").alias("group")), n_texts)
+    sets = _full_sets(docs, member)
     if not n_large:
-        return _links(docs, member, dealt)
-    large = member.where("blocks > 1")
-    near = written(_links(docs, large, _bundled(_beside_their_hubs(member, bands), 2 * n_large)), "family-links")
-    return _links(docs, member, dealt.unionByName(_across_families(member, near))).unionByName(near)
+        return _links(sets, dealt)
+    near = written(_links(sets, _bundled(_beside_their_hubs(member, bands), 2 * n_large)), "family-links")
+    return _links(sets, dealt.unionByName(_across_families(member, near))).unionByName(near)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
