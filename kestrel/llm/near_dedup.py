@@ -204,20 +204,20 @@ def _across_families(member: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, member: DataFrame) -> DataFrame:
-    """``doc_id, shingles`` of the texts in candidate groups, made once for all comparisons."""
+    """``doc_id, component, blocks, shingles`` of the texts in candidate groups, made once for all comparisons."""
     # A merge join at every size: the groups grow with the corpus, so they are never sent to all tasks.
-    texts = docs.select("doc_id", "text").join(member.hint("merge"), F.col("doc_id") == F.col("node"), "left_semi")
+    texts = docs.select("doc_id", "text").join(member.hint("merge"), F.col("doc_id") == F.col("node")).drop("node")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 2 << 20):
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ("doc_id", "component", "blocks")), sets], names=["doc_id", "component", "blocks", "shingles"])
 
-    return written(texts.mapInArrow(shingled, "doc_id bigint, shingles binary"), "shingle-sets")
+    return written(texts.mapInArrow(shingled, "doc_id bigint, component bigint, blocks bigint, shingles binary"), "shingle-sets")
 
 
-def _links(sets: DataFrame, dealt: DataFrame) -> DataFrame:
-    """Links ``a, b`` that hold on the full shingle sets of texts that meet in a task."""
+def _links(dealt: DataFrame) -> DataFrame:
+    """Links ``a, b`` that hold between texts that meet in a task: ``doc_id, shingles, group, block, two, task``."""
 
     def compare(table: pa.Table) -> pa.Table:
         node, group, block = (table.column(name).to_numpy() for name in ("doc_id", "group", "block"))
@@ -228,25 +228,28 @@ def _links(sets: DataFrame, dealt: DataFrame) -> DataFrame:
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": pa.array(node[a], pa.int64()), "b": pa.array(node[b], pa.int64())})
 
-    return sets.join(dealt, F.col("doc_id") == F.col("node")).drop("node").groupBy("task").applyInArrow(compare, "a bigint, b bigint")
+    return dealt.groupBy("task").applyInArrow(compare, "a bigint, b bigint")
 
 
-def _bundled(groups: DataFrame, n_texts: int) -> DataFrame:
-    """Groups ``node, group`` of a block at most, several to a task."""
-    task = F.pmod(F.xxhash64("group"), F.lit(max(1, -(-n_texts // BLOCK))))
-    return groups.select("node", "group", F.lit(0).cast("bigint").alias("block"), F.lit(False).alias("two"), task.alias("task"))
+def _bundled(sets: DataFrame, group: str, n_texts: int) -> DataFrame:
+    """Groups of a block at most, several to a task."""
+    task = F.pmod(F.xxhash64(group), F.lit(max(1, -(-n_texts // BLOCK))))
+    return sets.select("doc_id", "shingles", F.col(group).alias("group"), F.lit(0).cast("bigint").alias("block"), F.lit(False).alias("two"), task.alias("task"))
 
 
 def _confirmed_links(docs: DataFrame, groups: DataFrame, bands: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all texts in candidate groups that are connected by links at all."""
     member = _members(groups)
     n_texts, n_large = member.agg(F.count(F.lit(1)), F.count(F.when(F.col("blocks") > 1, 1))).first()
-    dealt = _bundled(member.where("blocks = 1").select("node", F.col("component").alias("group")), n_texts)
     sets = _full_sets(docs, member)
+    small = _bundled(sets.where("blocks = 1"), "component", n_texts)
     if not n_large:
-        return _links(sets, dealt)
-    near = written(_links(sets, _bundled(_beside_their_hubs(member, bands), 2 * n_large)), "family-links")
-    return _links(sets, dealt.unionByName(_across_families(member, near))).unionByName(near)
+        return _links(small)
+    large = sets.where("blocks > 1").select("doc_id", "shingles")
+    of_text = F.col("doc_id") == F.col("node")
+    near = written(_links(_bundled(large.join(_beside_their_hubs(member, bands), of_text), "group", 2 * n_large)), "family-links")
+    apart = large.join(_across_families(member, near), of_text).drop("node")
+    return _links(small.unionByName(apart)).unionByName(near)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
