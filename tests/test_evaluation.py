@@ -145,3 +145,17 @@ def test_errors_keep_their_digits_on_large_ratings(spark, level, tolerance):
     assert row["baseline_rmse_all"] == pytest.approx(every, abs=tolerance)
     predicted = ratings.where("split = 'test'").withColumn("prediction", F.lit(level + 1))
     assert ev.compare_to_mean(ratings, predicted).first()["baseline_rmse_all"] == pytest.approx(every, abs=tolerance)
+
+
+def test_grid_fits_side_by_side_use_few_factor_blocks(spark, planted, monkeypatch):
+    used, fit = [], als.fit
+
+    def recorded(*args, **options):
+        used.append(options["blocks"])
+        return fit(*args, **options)
+
+    monkeypatch.setattr(als, "fit", recorded)
+    cores = spark.sparkContext.defaultParallelism
+    points = als.grid(ranks=(2,), regs=(0.1, 0.2), iterations=(1, 2))
+    als.grid_search(planted.where("split = 'train'").repartition(cores), planted.where("split = 'validation'"), points)
+    assert used == [-(-cores // 4)] * 4
