@@ -22,7 +22,7 @@ from kestrel.sources.rating_text import (
     ratings_from_lines,
     read_rating_text,
 )
-from kestrel.session import persisted, read_table
+from kestrel.session import persisted, read_table, share_package
 
 LINES_TABLE = "rating_lines"
 
@@ -111,6 +111,7 @@ def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best unrated items by an ALS model fitted on all valid rating lines."""
+    share_package(spark)
     rows = _rows(spark, data_dir)
     return als.recommend_unrated(als.fit(rows, rank=8, reg=0.1, iterations=10), rows, 10)
 

@@ -58,3 +58,8 @@ def test_recommends_unrated_items_of_the_liked_kind(spark, planted):
         liked = {i for i in items - rated[user] if i % 2 == user % 2}
         top = {p[1] for p in picks[: len(liked)]}
         assert top <= liked and [p[2] for p in picks] == sorted((p[2] for p in picks), reverse=True)
+
+
+def test_users_do_not_meet_items_in_a_cross_join(spark, planted):
+    plan = jobs.als_recommend(spark, planted[0])._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
