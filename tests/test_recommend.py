@@ -144,3 +144,9 @@ def test_hot_key_blocks_give_the_same_pairs(spark):
     }
     assert plain.keys() == split.keys() and len(plain) == 60 * 59
     assert all(math.isclose(plain[k], split[k], rel_tol=1e-12) for k in plain)
+
+
+def test_pairs_are_added_up_without_a_shuffle(ratings):
+    plan = rec.user_similarity(ratings)._jdf.queryExecution().executedPlan().toString()
+    # Both steps of the sum come after the last exchange.
+    assert plan.split("Exchange")[0].count("HashAggregate") == 2, plan
