@@ -150,3 +150,11 @@ def test_pairs_are_added_up_without_a_shuffle(ratings):
     plan = rec.user_similarity(ratings)._jdf.queryExecution().executedPlan().toString()
     # Both steps of the sum come after the last exchange.
     assert plan.split("Exchange")[0].count("HashAggregate") == 2, plan
+
+
+def test_neighbours_of_rated_items_are_unfolded_after_the_last_shuffle(ratings):
+    neighbors = ratings.sparkSession.createDataFrame([(10, 20, 0.5), (10, 30, 0.25)], "item_id long, neighbor_id long, cos double")
+    found = rec.unseen_candidates(ratings, neighbors)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 30, 1), (2, 20, 1), (4, 30, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan.split("Exchange")[0], plan
