@@ -33,6 +33,19 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
+def kept(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write`` on micro-batches that are computed once, however often it reads them."""
+
+    def write_kept(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write_kept
+
+
 def start(
     stream: DataFrame,
     path: str,
@@ -41,12 +54,14 @@ def start(
     output_mode: str = "append",
     transform: Callable[[DataFrame], DataFrame] | None = None,
     name: str | None = None,
+    keep: bool = False,
 ) -> StreamingQuery:
-    """Start ``stream`` into an idempotent batch sink at ``path``."""
+    """Start ``stream`` into an idempotent batch sink at ``path``; ``keep`` is for a ``transform`` that reads its rows twice."""
+    write = batch_writer(path, transform)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(path, transform))
+        .foreachBatch(kept(write) if keep else write)
         .trigger(**(trigger or DEFAULT_TRIGGER))
     )
     if name:

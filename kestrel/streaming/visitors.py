@@ -3,32 +3,27 @@
 Every handle occurrence is labelled from its running count: ``n`` is the
 number of occurrences of the same handle so far (this one included) in
 (line_id, position) order, ``new`` when ``n = 1`` and ``returning`` after.
-The running count per handle lives in the streaming state store
-(``applyInPandasWithState``, no timeout) and survives restarts through the
+The running count per handle lives in Spark's state store (a streaming
+aggregation without a time limit) and survives restarts through the
 checkpoint.
 
-State only sees how often a handle occurs in each chunk of lines, and
-answers with the number at which the chunk starts.  The occurrences
+State only sees how often a handle occurs, and answers with its count after
+the micro-batch.  From that and the handle's counts in each chunk of lines
+follows the number at which a chunk starts.  The occurrences
 themselves are numbered by Spark inside their (handle, chunk), so a handle
 that makes up a third of a micro-batch is spread over as many tasks as it has
-chunks.
+chunks.  No step calls Python for a handle, of which there can be as many as lines.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.operators import tokens as tok
 from kestrel.streaming import sinks
-from kestrel.streaming.partials import local_counts
 
 OCCURRENCE_SCHEMA = T.StructType(
     [
@@ -40,22 +35,11 @@ OCCURRENCE_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampType()),
     ]
 )
-COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
 
 #: Lines whose occurrences of one handle are numbered together.
 LINES_PER_CHUNK = 10_000
 
 
-def chunk_starts(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How often one handle occurred before each of its chunks, in order of the chunks."""
-    before = state.get[0] if state.exists else 0
-    chunks, counts = np.concatenate([part[["slot", "count"]].to_numpy() for part in parts]).astype(np.int64).T
-    chunks, at = np.unique(chunks, return_inverse=True)
-    upto = before + np.cumsum(np.bincount(at, counts).astype(np.int64))
-    state.update((int(upto[-1]),))
-    yield pd.DataFrame({"token": key[0], "chunk": chunks, "before": np.concatenate([[before], upto[:-1]])})
-
-
 def handle_occurrences(lines: DataFrame) -> DataFrame:
     """``(line_id, position, token, received_at)`` for every handle of every line."""
     return tok.explode_tokens(
@@ -68,18 +52,25 @@ def _chunked(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
     return handle_occurrences(lines).withColumn("chunk", chunk)
 
 
-def numbered_chunks(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """All occurrences of a stream of lines, and a row for each (handle, chunk) with the count ``before`` it."""
+def with_totals(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """All occurrences of a stream of lines, and a row for each of their handles with its ``total`` so far."""
     occurrences = _chunked(lines, lines_per_chunk)
-    counts = local_counts(occurrences.select("token", F.col("line_id").alias("at")), lines_per_chunk)
-    starts = counts.groupBy("token").applyInPandasWithState(
-        chunk_starts, "token string, chunk long, before long", COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return occurrences.unionByName(starts, allowMissingColumns=True)
+    totals = occurrences.groupBy("token").agg(F.count(F.lit(1)).alias("total"))
+    return occurrences.unionByName(totals, allowMissingColumns=True)
+
+
+def label_batch(rows: DataFrame) -> DataFrame:
+    """Number and label the occurrences of a micro-batch from the rows of ``with_totals``."""
+    counts = rows.groupBy("token", "chunk").agg(F.count("line_id").alias("_n"), F.max("total").alias("_total"))
+    # Counted back from the total, whose row has no chunk.
+    from_here = Window.partitionBy("token").orderBy(F.col("chunk").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    starts = counts.select("token", "chunk", (F.max("_total").over(from_here) - F.sum("_n").over(from_here)).alias("before"))
+    occurrences = rows.where("total is null").drop("total")
+    return label_chunks(occurrences.unionByName(starts.where("chunk is not null"), allowMissingColumns=True))
 
 
 def label_chunks(rows: DataFrame) -> DataFrame:
-    """Number and label the occurrences of a micro-batch from the rows of ``numbered_chunks``."""
+    """Number and label occurrences; each (handle, chunk) has a further row with the count ``before`` it."""
     chunk = Window.partitionBy("token", "chunk")
     # The row that holds ``before`` comes first and takes the number 0.
     in_order = chunk.orderBy(F.col("before").isNull(), "line_id", "position")
@@ -112,7 +103,13 @@ def start_visitor_labels(
     Needs the unique ``line_id`` of each line, in order of arrival.
     """
     return sinks.start(
-        numbered_chunks(lines, lines_per_chunk), output_path, checkpoint, trigger or {"processingTime": "2 seconds"}, transform=label_chunks
+        with_totals(lines, lines_per_chunk),
+        output_path,
+        checkpoint,
+        trigger or {"processingTime": "2 seconds"},
+        output_mode="update",
+        transform=label_batch,
+        keep=True,
     )
 
 

@@ -63,6 +63,12 @@ def test_new_and_returning_survive_a_restart(spark, tmp_path):
     assert counts == [(T0, 2, 1), (T0 + dt.timedelta(seconds=2), 1, 1)]
 
 
+def test_visitor_counts_are_kept_without_a_python_call_per_handle(spark, tmp_path):
+    stream = visitors.with_totals(_lines_stream(spark, str(tmp_path)))
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan, plan
+
+
 def _records(batch):
     return [
         (None, token.encode(), "term-events", 0, offset, T0 + dt.timedelta(seconds=100 + sec), 0)
