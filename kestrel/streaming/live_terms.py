@@ -10,6 +10,9 @@ already written is written as a further row, which the readers add.
 and its total - and forgets the term, which starts again from zero.
 ``live_terms`` shows which terms the job holds, straight from its state.
 
+Terms share a row of state with others of the same hash, so that Python is
+called for a group of terms and not for each one.
+
 ``start_running_counts`` never forgets: after each 10-second interval it
 writes how often each term of the interval has occurred since the beginning.
 
@@ -35,8 +38,10 @@ from kestrel.streaming import sinks
 from kestrel.streaming.partials import local_counts
 from kestrel.streaming.terms import DEFAULT_INTERVAL_SECONDS, DEFAULT_TTL_SECONDS, MICROS, term_occurrences
 
+#: Terms or devices are held in so many groups.  Spark calls Python once for each group with news, which takes milliseconds.
+STATE_GROUPS = 256
 # Times are held in microseconds since 1970.
-RUN_STATE = "run_start long, last_seen long, total long"
+HELD_RUN = "token string, run_start long, last_seen long, total long"
 RUN_SCHEMA = T.StructType(
     [
         T.StructField("token", T.StringType()),
@@ -57,49 +62,64 @@ RUNNING_SCHEMA = T.StructType(
 )
 
 
-def merge_runs(starts: np.ndarray, ends: np.ndarray, totals: np.ndarray, ttl: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join runs that overlap or lie at most ``ttl`` apart; in order of time."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends, totals = starts[order], ends[order], totals[order]
-    idle = starts[1:] - np.maximum.accumulate(ends)[:-1] > ttl
-    first = np.flatnonzero(np.concatenate([[True], idle]))
-    return starts[first], np.maximum.reduceat(ends, first), np.add.reduceat(totals, first)
+def merge_runs(parts: pd.DataFrame, key: str, ttl: int) -> pd.DataFrame:
+    """Join runs of the same key that overlap or lie at most ``ttl`` apart; by key, in order of time.
 
+    Runs are rows of the key, ``first``, ``last`` and ``count``.
+    """
+    parts = parts.sort_values([key, "first"], kind="stable", ignore_index=True)
+    keys, starts, ends, counts = (parts[c].to_numpy() for c in (key, "first", "last", "count"))
+    reach = parts.groupby(key, sort=False)["last"].cummax().to_numpy()
+    begins = (keys[1:] != keys[:-1]) | (starts[1:] - reach[:-1] > ttl)
+    at = np.flatnonzero(np.concatenate([[True], begins]))
+    return pd.DataFrame({key: keys[at], "first": starts[at], "last": np.maximum.reduceat(ends, at), "count": np.add.reduceat(counts, at)})
+
+
+def hold_live(runs: pd.DataFrame, key: str, ttl: int, state: GroupState) -> pd.DataFrame:
+    """Hold each key's newest run until it has been idle for the TTL; returns the runs that are over."""
+    keys = runs[key].to_numpy()
+    deadlines_ms = -(-(runs["last"].to_numpy() + ttl) // 1000)
+    live = np.append(keys[1:] != keys[:-1], True) & (deadlines_ms >= state.getCurrentWatermarkMs())
+    if live.any():
+        state.update((list(zip(*(runs.loc[live, c].tolist() for c in runs))),))
+        state.setTimeoutTimestamp(int(deadlines_ms[live].min()))
+    elif state.exists:
+        state.remove()
+    return runs[~live]
+
+
+def hold_newest(chunks: Iterator[pd.DataFrame], state: GroupState, *rest) -> None:
+    """Hold the newest timestamp of all records, as a run without a key."""
+    newest = max(int(chunk["last"].max()) for chunk in chunks)
+    if state.exists:
+        newest = max(newest, state.get[0][0][2])
+    state.update(([(None, newest, newest, 0, *rest)],))
 
-def expire_runs(ttl: int) -> Callable:
-    """The state function of one term; the key NULL holds the newest timestamp of all records instead."""
 
-    def reported(key: tuple, starts, ends, totals) -> pd.DataFrame:
-        return pd.DataFrame({"token": key[0], "run_start": starts, "last_seen": ends, "total": totals})
+def expire_runs(ttl: int) -> Callable:
+    """The state function of a group of terms; the group NULL holds the newest timestamp of all records instead."""
+    columns = ["token", "first", "last", "count"]
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            start, end, total = state.get
-            state.remove()
-            yield reported(key, [start], [end], [total])
-            return
-        parts = [chunk[["first", "last", "count"]].to_numpy() for chunk in chunks]
-        if state.exists:
-            parts.append(np.array([state.get], dtype=np.int64))
-        starts, ends, totals = np.concatenate(parts).astype(np.int64).T
         if key[0] is None:
-            state.update((int(ends.max()), int(ends.max()), 0))
+            hold_newest(chunks, state)
             return
-        starts, ends, totals = merge_runs(starts, ends, totals, ttl)
-        deadline_ms = -(-(int(ends[-1]) + ttl) // 1000)
-        live = deadline_ms >= state.getCurrentWatermarkMs()
-        if live:
-            state.update((int(starts[-1]), int(ends[-1]), int(totals[-1])))
-            state.setTimeoutTimestamp(deadline_ms)
-        elif state.exists:
-            state.remove()
-        over = len(starts) - live
-        if over:
-            yield reported(key, starts[:over], ends[:over], totals[:over])
+        parts = [] if state.hasTimedOut else [chunk[columns] for chunk in chunks]
+        if state.exists:
+            parts.append(pd.DataFrame(state.get[0], columns=columns))
+        over = hold_live(merge_runs(pd.concat(parts), "token", ttl), "token", ttl, state)
+        if len(over):
+            yield over.set_axis(["token", "run_start", "last_seen", "total"], axis=1)
 
     return update
 
 
+def in_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``state_group``, NULL without a key."""
+    group = F.pmod(F.xxhash64(key), F.lit(STATE_GROUPS))
+    return rows.withColumn("state_group", F.when(F.col(key).isNotNull(), group.cast("string")))
+
+
 def expiring_runs(records: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS, topics: str = TERM_TOPICS) -> DataFrame:
     """The stream of reported runs, with times in microseconds."""
     # Rows of terms carry no clock, so the watermark never drops them as late.  The clock
@@ -108,10 +128,10 @@ def expiring_runs(records: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS, to
     with_clock = value_lines(subscribe(records, topics)).select(F.explode(terms).alias("token"), F.unix_micros("timestamp").alias("at"))
     parts = local_counts(with_clock, min(ttl_seconds, DEFAULT_INTERVAL_SECONDS) * MICROS)
     clocked = parts.withColumn("clock", F.when(F.col("token").isNull(), F.timestamp_micros("last")))
-    return clocked.withWatermark("clock", "0 seconds").groupBy("token").applyInPandasWithState(
+    return in_groups(clocked.withWatermark("clock", "0 seconds"), "token").groupBy("state_group").applyInPandasWithState(
         expire_runs(ttl_seconds * MICROS),
-        "token string, run_start long, last_seen long, total long",
-        RUN_STATE,
+        HELD_RUN,
+        f"held array<struct<{HELD_RUN}>>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
@@ -138,11 +158,11 @@ def start_expiring_counts(
 
 
 def read_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
-    """What a stateful job holds for each key after its newest micro-batch, or after ``batch_id``."""
+    """What an expiring job holds for each key after its newest micro-batch, or after ``batch_id``."""
     reader = spark.read.format("statestore")
     if batch_id is not None:
         reader = reader.option("batchId", batch_id)
-    return reader.load(checkpoint).select("key.*", "value.groupState.*")
+    return reader.load(checkpoint).select(F.inline("value.groupState.held"))
 
 
 def last_batch(spark: SparkSession, checkpoint: str) -> int:

@@ -1,7 +1,7 @@
 """Search sessions per device from a Kafka record stream.
 
 A session is a device's records with gaps of at most a minute.  The job holds
-each device's open session in Spark's state store, reports it once when
+each device's open session in Spark's state store (a row for each group of devices), reports it once when
 the device has been idle for longer, and forgets it.  As with expiring terms
 (``live_terms``), time is the stream's own, and a late record outside the open session is
 reported by itself; ``read_sessions`` joins it with the sessions it touches.
@@ -22,11 +22,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kestrel.operators import tokens as tok
 from kestrel.sources.kafka import TERM_TOPICS, subscribe
 from kestrel.streaming import sinks
-from kestrel.streaming.live_terms import last_batch, merge_runs, number_runs, read_state
+from kestrel.streaming.live_terms import hold_live, hold_newest, in_groups, last_batch, merge_runs, number_runs, read_state
 from kestrel.streaming.partials import local_counts
 from kestrel.streaming.terms import DEFAULT_INTERVAL_SECONDS, DEFAULT_TTL_SECONDS, MICROS
 
-SESSION_STATE = "first long, last long, n_records long, terms array<string>"
+HELD_SESSION = "device string, first long, last long, n_records long, terms array<string>"
 SESSION_SCHEMA = T.StructType(
     [
         T.StructField("device", T.StringType()),
@@ -38,46 +38,43 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
+def add_terms(sessions: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
+    """Add to each session the sorted list of its different ``terms``.
+
+    All records of a slot lie in one session, so a term belongs to the device's last session that began by then.
+    """
+    rows = pd.concat([sessions[["device", "first"]].assign(begins=1), terms.assign(begins=0)]).sort_values(["device", "first"], kind="stable")
+    rows["session"] = rows["begins"].cumsum() - 1
+    found = rows.loc[rows["begins"] == 0, ["session", "term"]].drop_duplicates().sort_values(["session", "term"])
+    ends = np.searchsorted(found["session"], np.arange(len(sessions)), side="right").tolist()
+    every = found["term"].tolist()
+    return sessions.assign(terms=[every[a:b] for a, b in zip([0, *ends], ends)])
+
+
 def close_sessions(ttl: int) -> Callable:
-    """The state function of one device; the key NULL holds the newest timestamp of all records instead.
+    """The state function of a group of devices; the group NULL holds the newest timestamp of all records instead.
 
-    Rows without a term count records.  All records of a slot lie in one
-    session, so a term belongs to the session that holds its slot's records.
+    Rows without a term count records.
     """
+    columns = ["device", "first", "last", "count"]
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        closed = []
-        if state.hasTimedOut:
-            closed.append(state.get)
-            state.remove()
-        else:
-            rows = pd.concat(list(chunks), ignore_index=True)
-            if key[0] is None:
-                newest = max(int(rows["last"].max()), state.get[1] if state.exists else 0)
-                state.update((newest, newest, 0, []))
-                return
-            records, terms = rows[rows["term"].isna()], rows[rows["term"].notna()]
-            parts = records[["first", "last", "count"]].to_numpy(dtype=np.int64)
-            held: list[str] = []
-            if state.exists:
-                first, last, n, held = state.get
-                parts = np.concatenate([parts, [[first, last, n]]])
-            starts, ends, totals = merge_runs(*parts.T, ttl)
-            found = [set() for _ in starts]
-            for at, of_session in terms.groupby(np.searchsorted(starts, terms["first"], side="right") - 1)["term"]:
-                found[at].update(of_session)
-            if state.exists:
-                found[int(np.searchsorted(starts, first, side="right")) - 1].update(held)
-            sessions = [(int(a), int(b), int(n), sorted(t)) for a, b, n, t in zip(starts, ends, totals, found)]
-            deadline_ms = -(-(sessions[-1][1] + ttl) // 1000)
-            if deadline_ms >= state.getCurrentWatermarkMs():
-                state.update(sessions.pop())
-                state.setTimeoutTimestamp(deadline_ms)
-            elif state.exists:
-                state.remove()
-            closed += sessions
-        if closed:
-            yield pd.DataFrame([(key[0], *session) for session in closed], columns=["device", "first", "last", "n_records", "terms"])
+        if key[0] is None:
+            hold_newest(chunks, state, [])
+            return
+        records, terms = [], []
+        for chunk in () if state.hasTimedOut else chunks:
+            counted = chunk["term"].isna()
+            records.append(chunk.loc[counted, columns])
+            terms.append(chunk.loc[~counted, ["device", "first", "term"]])
+        if state.exists:
+            held = pd.DataFrame(state.get[0], columns=[*columns, "term"])
+            records.append(held[columns])
+            terms.append(held[["device", "first", "term"]].explode("term").dropna())
+        sessions = add_terms(merge_runs(pd.concat(records), "device", ttl), pd.concat(terms))
+        closed = hold_live(sessions, "device", ttl, state)
+        if len(closed):
+            yield closed.rename(columns={"count": "n_records"})
 
     return update
 
@@ -111,8 +108,8 @@ def start_device_sessions(
     exploded = kept.select(F.explode(rows).alias("row"), F.unix_micros("timestamp").alias("at")).select("row.*", "at")
     parts = local_counts(exploded, min(ttl_seconds, DEFAULT_INTERVAL_SECONDS) * MICROS, ("device", "term"))
     clocked = parts.withColumn("clock", F.when(F.col("device").isNull(), F.timestamp_micros("last"))).withWatermark("clock", "0 seconds")
-    sessions = clocked.groupBy("device").applyInPandasWithState(
-        close_sessions(ttl_seconds * MICROS), f"device string, {SESSION_STATE}", SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    sessions = in_groups(clocked, "device").groupBy("state_group").applyInPandasWithState(
+        close_sessions(ttl_seconds * MICROS), HELD_SESSION, f"held array<struct<{HELD_SESSION}>>", "append", GroupStateTimeout.EventTimeTimeout
     )
     return sinks.start(_timed(sessions), output_path, checkpoint, trigger)
 

@@ -6,7 +6,7 @@ import pytest
 
 from kestrel.session import ship_package
 from kestrel.sources.kafka import KAFKA_RECORD_SCHEMA, stream_captured_records
-from kestrel.streaming import landing, sessions, sinks
+from kestrel.streaming import landing, live_terms, sessions, sinks
 
 ONCE = {"availableNow": True}
 
@@ -72,3 +72,10 @@ def test_sessions_close_after_idling_and_take_in_late_records(spark, job):
     assert sorted(tuple(r) for r in rows) == [
         ("d", at(0), at(180), 4, 4, True), ("e", at(0), at(0), 1, 1, True), ("e", at(300), at(300), 1, 1, False),
     ]
+
+
+def test_many_open_sessions_share_few_rows_of_state(spark, job):
+    # Made-up devices, each with one search.
+    job(sessions.start_device_sessions, [(f"d{i}".encode(), b"x y", i, 0) for i in range(600)])
+    assert [r.terms for r in sessions.open_sessions(spark, job.checkpoint).collect()] == [["x", "y"]] * 600
+    assert spark.read.format("statestore").load(job.checkpoint).count() <= live_terms.STATE_GROUPS + 1

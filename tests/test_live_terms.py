@@ -127,3 +127,9 @@ def test_a_batch_that_fails_after_its_write_is_written_again(spark, job, monkeyp
         ("a", at(0), at(5), 2, True), ("a", at(500), at(500), 1, False),
         ("b", at(10), at(10), 1, True), ("b", at(505), at(505), 1, False),
     ]
+
+
+def test_many_live_terms_share_few_rows_of_state(spark, job):
+    job(live_terms.start_expiring_counts, [(f"t{i}", 0) for i in range(600)])
+    assert live_terms.live_terms(spark, job.checkpoint).count() == 600
+    assert spark.read.format("statestore").load(job.checkpoint).count() <= live_terms.STATE_GROUPS + 1
