@@ -40,29 +40,26 @@ def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
 def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every input line with its typed fields and a ``reason`` (NULL if valid)."""
     text = drop_one_trailing_cr(F.col(line_col))
-    fields = F.split(text, FIELD_SEPARATOR, -1)
+    # Both steps come out of a list of one: the optimizer would copy plain columns into each of their many uses.
+    split = lines.select(F.col(line_col).alias("line"), F.explode(F.array(F.split(text, FIELD_SEPARATOR, -1))).alias("_fields"))
+    fields = F.col("_fields")
+    values = F.struct(
+        parse_int32(F.get(fields, 0)).alias("user_id"),
+        parse_int32(F.get(fields, 1)).alias("item_id"),
+        parse_decimal(F.get(fields, 2)).alias("rating"),
+        parse_int64(F.get(fields, 3)).alias("ts"),
+    )
+    typed = split.select("line", "_fields", F.inline(F.array(values)))
     n_fields = F.size(fields)
-    user = parse_int32(F.get(fields, 0))
-    item = parse_int32(F.get(fields, 1))
-    rating = parse_decimal(F.get(fields, 2))
-    ts = parse_int64(F.get(fields, 3))
     reason = (
-        F.when(F.trim(text) == "", F.lit("blank line"))
+        F.when((n_fields == 1) & (F.trim(F.get(fields, 0)) == ""), F.lit("blank line"))
         .when(n_fields != 4, F.lit("expected 4 fields separated by '::'"))
-        .when(user.isNull(), F.lit("user id is not a 32-bit integer"))
-        .when(item.isNull(), F.lit("item id is not a 32-bit integer"))
-        .when(rating.isNull(), F.lit("rating is not a decimal number"))
-        .when(ts.isNull(), F.lit("timestamp is not a 64-bit integer"))
-    )
-    guard = n_fields == 4
-    return lines.select(
-        F.col(line_col).alias("line"),
-        F.when(guard, user).alias("user_id"),
-        F.when(guard, item).alias("item_id"),
-        F.when(guard, rating).alias("rating"),
-        F.when(guard, ts).alias("ts"),
-        reason.alias("reason"),
+        .when(F.col("user_id").isNull(), F.lit("user id is not a 32-bit integer"))
+        .when(F.col("item_id").isNull(), F.lit("item id is not a 32-bit integer"))
+        .when(F.col("rating").isNull(), F.lit("rating is not a decimal number"))
+        .when(F.col("ts").isNull(), F.lit("timestamp is not a 64-bit integer"))
     )
+    return typed.select("line", *(F.when(n_fields == 4, F.col(c)).alias(c) for c in RATING_FIELDS), reason.alias("reason"))
 
 
 def ratings_from_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -55,6 +55,11 @@ def test_rating_lines_valid_and_rejected(spark):
     assert all(r.reason for r in rejects)
 
 
+def test_rating_lines_are_split_and_parsed_once(spark):
+    plan = ratings_from_lines(_lines(spark, ["1::2::3::4"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and plan.count("RLIKE") == 4, plan
+
+
 def test_rating_lines_keep_repeats(spark):
     rows = ratings_from_lines(_lines(spark, ["1::2::3::4"] * 3))
     assert rows.count() == 3
